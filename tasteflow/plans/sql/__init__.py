@@ -1,0 +1,23 @@
+"""DuckDB SQL stating what named queries return, one ``<query>.sql`` file each.
+
+The SQL reads views named after the export tables (``ratings``,
+``movie_lines``, ``user_lines``) and serves as an independent statement of a
+query's result for tests.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def load_all() -> dict[str, str]:
+    """Query name to SQL text for every ``.sql`` file of this package."""
+    out = {}
+    for entry in resources.files(__name__).iterdir():
+        if entry.name.endswith(".sql"):
+            out[entry.name[: -len(".sql")]] = entry.read_text(encoding="utf-8")
+    return dict(sorted(out.items()))
+
+
+def load(name: str) -> str:
+    return resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
