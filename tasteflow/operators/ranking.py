@@ -92,28 +92,35 @@ def popular_unseen(ratings: DataFrame, n: int = 5) -> DataFrame:
     return top_n_per_user(exclude_seen(ranked.select("user_id", "item_id", "score"), seen), n)
 
 
-def _depth_bucket(seen: F.Column) -> F.Column:
-    """Bit length of the seen count: ``2 ** bucket - 1 >= seen``."""
-    return F.length(F.bin(seen))
+# Candidate depths below 2 ** MIN_DEPTH_BITS share one request: a deeper
+# top-k costs MLlib little next to the fixed cost of one scoring pass.
+MIN_DEPTH_BITS = 8
+
+
+def _depth_class(needed: F.Column) -> F.Column:
+    """Smallest c >= MIN_DEPTH_BITS with ``2 ** c >= needed`` (exact integer bit length)."""
+    return F.greatest(F.length(F.bin(needed - 1)), F.lit(MIN_DEPTH_BITS))
 
 
 def recommend_unseen(model: ALSModel, matrix: DataFrame, codes: DataFrame, n: int = 5) -> DataFrame:
     """Each trained user's n highest-scoring unrated items: ``user_id, rank, item_id, score``.
 
-    Users are grouped by the bit length b of their seen count, and each group
-    asks MLlib for its top ``n + 2^b - 1`` items (capped at the item count),
-    which always covers ``n + seen``.  A heavy user therefore deepens only its
-    own group's request.  Seen items are removed with an anti-join and the
+    Users are grouped by the power of two c that covers ``n + seen``, and each
+    group asks MLlib for its top ``2^c`` items (capped at the item count).  A
+    heavy user therefore deepens only its own group's request, and there are
+    only logarithmically many requests.  Seen items are removed with an anti-join and the
     first n kept per user, ties by item id.
     """
     seen = matrix.select("user_idx", "item_idx")
     per_user = seen.groupBy("user_idx").agg(F.count(F.lit(1)).alias("seen"))
-    users = per_user.select(F.col("user_idx").cast("int").alias("user_idx"), _depth_bucket(F.col("seen")).alias("bucket"))
+    users = per_user.select(
+        F.col("user_idx").cast("int").alias("user_idx"), _depth_class(F.col("seen") + F.lit(n)).alias("bucket")
+    )
     item_count = model.itemFactors.count()
     buckets = sorted(r[0] for r in users.select("bucket").distinct().collect())
     parts = []
     for b in buckets:
-        depth = min(n + 2**b - 1, item_count)
+        depth = min(2**b, item_count)
         subset = users.where(F.col("bucket") == b).select("user_idx")
         parts.append(model.recommendForUserSubset(subset, depth))
     if not parts:

@@ -53,7 +53,7 @@ class Store:
         return f"`{self.database}`.`{_check_ident(table)}`"
 
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(_check_ident(table), self.database)
+        return self.spark.catalog.tableExists(f"{self.database}.{_check_ident(table)}")
 
     def read(self, table: str) -> DataFrame:
         return read_table(self.spark, self.name(table))
