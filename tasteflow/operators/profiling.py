@@ -117,6 +117,15 @@ def cleaning_audit(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
+def cast_audit(ratings: DataFrame) -> DataFrame:
+    """Rows before and after the strict cast of ratings, counted in one pass."""
+    user = F.col("user_id").try_cast("bigint")
+    item = F.col("item_id").try_cast("bigint")
+    star = F.col("rating").try_cast("double")
+    kept = user.isNotNull() & item.isNotNull() & star.isNotNull() & ~F.isnan(star)
+    return ratings.agg(F.count(F.lit(1)).alias("original_count"), F.count_if(kept).alias("clean_count"))
+
+
 def duplicate_report(ratings: DataFrame) -> DataFrame:
     """Repetition in the rating export.
 

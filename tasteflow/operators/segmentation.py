@@ -35,10 +35,12 @@ def segment_users(features: DataFrame, high_rating: float = 4.0) -> DataFrame:
     casual.
     """
     threshold = mean_activity(features).scalar()
-    active = F.col("rating_count") > threshold
+    # The threshold is referenced once, so the subquery is planned once.
+    flagged = features.select("user_id", "avg_rating", "rating_count", (F.col("rating_count") > threshold).alias("_active"))
+    active = F.col("_active")
     cluster = F.when(active & (F.col("avg_rating") >= high_rating), 0).when(active, 1).otherwise(2)
     names = F.when(cluster == 0, SEGMENTS[0]).when(cluster == 1, SEGMENTS[1]).otherwise(SEGMENTS[2])
-    return features.select(
+    return flagged.select(
         "user_id", "avg_rating", "rating_count", names.alias("cluster_name"), cluster.cast("int").alias("cluster")
     )
 

@@ -62,8 +62,7 @@ def cast_ratings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cast_cleaning_audit(spark: SparkSession, folder: str) -> DataFrame:
-    ratings = read_ratings(spark, folder)
-    return profiling.cleaning_audit(ratings, cleaning.cast_ratings(ratings))
+    return profiling.cast_audit(read_ratings(spark, folder))
 
 
 def explode_genres(spark: SparkSession, folder: str) -> DataFrame:

@@ -85,3 +85,13 @@ def test_rating_distribution_shares_sum_to_one(spark):
     df = analytics.rating_distribution(_ratings(spark, [(1, 1, 1, 0), (1, 2, 6, 0), (2, 1, 1, 0), (3, 3, -1, 0)]))
     got = {r.rating: (r.ratings, r.share) for r in df.collect()}
     assert got == {1.0: (2, 0.5), 6.0: (1, 0.25), -1.0: (1, 0.25)}
+
+
+def test_baseline_metrics_in_one_pass(spark):
+    rows = [(1, 1, 2.0, 0, True), (1, 2, 4.0, 0, True)] + [(2, i, float(s), 0, False) for i, s in enumerate([1, 5, 3, 3])]
+    split = spark.createDataFrame(rows, "user_id bigint, item_id bigint, rating double, ts bigint, is_train boolean")
+    row = evaluation.baseline_metrics(split).collect()[0]
+    assert (row.model, row.train_rows, row.test_rows, row.train_mean) == ("global_mean", 2, 4, 3.0)
+    assert math.isclose(row.rmse, math.sqrt(2), rel_tol=1e-12)
+    empty_test = evaluation.baseline_metrics(split.where("is_train")).collect()[0]
+    assert empty_test.rmse is None and empty_test.test_rows == 0
