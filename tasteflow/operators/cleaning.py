@@ -34,9 +34,15 @@ def clean_ratings(ratings: DataFrame) -> DataFrame:
     )
 
 
-def add_rating_date(ratings: DataFrame, ts: str = "ts") -> DataFrame:
-    """Adds ``rating_date`` from epoch seconds, keeping ``ts``."""
-    return ratings.withColumn("rating_date", epoch_seconds_to_date(ts))
+def add_rating_date(ratings: DataFrame, tz: str = "UTC", ts: str = "ts") -> DataFrame:
+    """Adds ``rating_date``, the calendar day of epoch seconds in zone ``tz``, keeping ``ts``.
+
+    The result never depends on the session time zone.
+    """
+    if tz.upper() == "UTC":
+        return ratings.withColumn("rating_date", epoch_seconds_to_date(ts))
+    local = F.convert_timezone(F.lit("UTC"), F.lit(tz), F.timestamp_seconds(F.col(ts)).cast("timestamp_ntz"))
+    return ratings.withColumn("rating_date", F.to_date(local))
 
 
 def split_genres(items: DataFrame) -> DataFrame:

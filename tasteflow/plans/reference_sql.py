@@ -134,6 +134,11 @@ DAILY_RATING_COUNTS = _with(_CLEAN) + """
 SELECT rating_date, count(*) AS ratings, count(DISTINCT user_id) AS users, avg(rating) AS avg_rating
 FROM clean GROUP BY rating_date"""
 
+MONTHLY_RATING_TREND = _with(_CLEAN) + """
+SELECT strftime(rating_date, '%Y-%m') AS month, count(*) AS ratings, count(DISTINCT user_id) AS users,
+       avg(rating) AS avg_rating
+FROM clean GROUP BY month"""
+
 JOIN_RATINGS_MOVIES = _with(_CLEAN, _MOVIES) + """
 SELECT c.user_id, c.item_id, c.rating, c.ts, c.rating_date, m.title, m.genres, m.genres_list
 FROM clean c JOIN movies m ON c.item_id = m.item_id"""
@@ -392,6 +397,7 @@ QUERY_SQL = {
     "rating_cardinality": RATING_CARDINALITY,
     "explode_genres": EXPLODE_GENRES,
     "daily_rating_counts": DAILY_RATING_COUNTS,
+    "monthly_rating_trend": MONTHLY_RATING_TREND,
     "join_ratings_movies": JOIN_RATINGS_MOVIES,
     "title_stats": TITLE_STATS,
     "top_titles": TOP_TITLES,

@@ -10,8 +10,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tasteflow import schemas
+from tasteflow.sources.files import read_delimited
 
 
 def export_path(folder: str, table: str) -> str:
@@ -38,6 +41,29 @@ class Exports:
     movie_lines: DataFrame
     user_lines: DataFrame
 
+    @classmethod
+    def from_text_files(
+        cls,
+        spark: SparkSession,
+        ratings_path: str,
+        movies_path: str,
+        users_path: str,
+        movies_encoding: str = "ISO-8859-1",
+    ) -> "Exports":
+        """The exports as shipped: three headerless ``::`` text files.
+
+        Ratings are read with their declared schema; the catalogue and profile
+        files are read as whole lines (their fields are parsed later, with the
+        same rules as the line tables).  Catalogue lines are re-encoded to
+        their original bytes so Latin-1 text survives.  ``line_no`` increases
+        in file order but is not contiguous across file splits; the text reader
+        skips empty and whitespace-only lines.
+        """
+        ratings = read_delimited(spark, ratings_path, [f.name for f in schemas.RATINGS.fields], schema=schemas.RATINGS)
+        movie_text = _whole_lines(spark, movies_path, movies_encoding)
+        movie_lines = movie_text.select("line_no", F.encode("line", movies_encoding).alias("line"))
+        return cls(ratings, movie_lines, _whole_lines(spark, users_path, "UTF-8"))
+
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Exports":
         return cls(
@@ -45,3 +71,24 @@ class Exports:
             read_movie_lines(spark, folder),
             read_user_lines(spark, folder),
         )
+
+
+def _whole_lines(spark: SparkSession, path: str, encoding: str) -> DataFrame:
+    """Every physical line of a text file, blank lines included, with its position."""
+    one_field = StructType([StructField("line", StringType(), True)])
+    lines = (
+        spark.read.schema(one_field)
+        .option("sep", "\u0000")
+        .option("quote", "")
+        .option("escape", "")
+        .option("encoding", encoding)
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .option("nullValue", "\u0000")
+        .option("emptyValue", "")
+        .csv(path)
+    )
+    return lines.select(
+        (F.monotonically_increasing_id() + 1).alias("line_no"),
+        F.coalesce(F.col("line"), F.lit("")).alias("line"),
+    )

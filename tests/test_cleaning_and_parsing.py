@@ -136,3 +136,24 @@ def test_orphan_report_always_has_both_kinds(spark):
         ("unknown_item", 0, 0),
         ("unknown_user", 0, 0),
     ]
+
+
+def test_exports_from_text_files(spark, scratch_dir):
+    from tasteflow.sources.exports import Exports
+
+    with open(f"{scratch_dir}/ratings.dat", "w") as fh:
+        fh.write("1::10::4::978307200\n2::11::5::978307199\n")
+    with open(f"{scratch_dir}/movies.dat", "wb") as fh:
+        fh.write('10::Café (1999)::Drama\n\n11::"Q" film, The (2000)::A|B\n'.encode("latin-1"))
+    with open(f"{scratch_dir}/users.dat", "w") as fh:
+        fh.write("1::F::25::4::02460\n")
+    e = Exports.from_text_files(spark, f"{scratch_dir}/ratings.dat", f"{scratch_dir}/movies.dat", f"{scratch_dir}/users.dat")
+    assert e.ratings.count() == 2
+    titles = sorted(r.title for r in lines.parse_movie_lines(e.movie_lines).collect())
+    assert titles == ['"Q" film, The (2000)', "Café (1999)"]
+    assert lines.parse_user_lines(e.user_lines).collect()[0].zip_code == "02460"
+
+
+def test_rating_date_in_another_zone(spark):
+    df = spark.createDataFrame([(1, 1, 4.0, 978307200)], schemas.RATINGS)
+    assert cleaning.add_rating_date(df, "America/Los_Angeles").collect()[0].rating_date == dt.date(2000, 12, 31)
