@@ -80,7 +80,7 @@ def popular_unseen(ratings: DataFrame, n: int = 5) -> DataFrame:
     """
     scores = ratings.groupBy("item_id").agg(F.count(F.lit(1)).cast("double").alias("score"))
     ranking = dense_index(scores, [F.desc("score"), F.asc("item_id")], "position")
-    item_count = scores.agg(F.count(F.lit(1))).scalar()
+    item_count = ranking.agg(F.count(F.lit(1))).scalar()
     seen = ratings.select("user_id", "item_id").distinct()
     depth = F.least(F.lit(n) + F.col("seen"), item_count)
     candidates = (

@@ -26,12 +26,17 @@ from tasteflow.sources.tables import Store
 LOOKUP_USER = 1
 
 
-def store_for(spark: SparkSession, folder: str) -> Store:
-    """The catalog database holding the layer tables built from ``folder``."""
+def store_for(spark: SparkSession, folder: str, purpose: str = "") -> Store:
+    """The catalog database holding the layer tables built from ``folder``.
+
+    ``purpose`` gives a job its own database next to the shared one, for a
+    flow that must start from an empty store.
+    """
     norm = os.path.abspath(folder.rstrip("/"))
     slug = re.sub(r"[^A-Za-z0-9]+", "_", os.path.basename(norm)).strip("_").lower() or "exports"
-    digest = hashlib.sha1(norm.encode()).hexdigest()[:8]
-    return Store(spark, f"tasteflow_{slug}_{digest}")
+    digest = hashlib.sha1(f"{norm}|{purpose}".encode()).hexdigest()[:8]
+    suffix = f"_{purpose}" if purpose else ""
+    return Store(spark, f"tasteflow_{slug}{suffix}_{digest}")
 
 
 # ---------------------------------------------------------------- clean layer
@@ -287,7 +292,8 @@ def build_gold(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refresh_all(spark: SparkSession, folder: str) -> DataFrame:
-    return layers.refresh_all(store_for(spark, folder), Exports.load(spark, folder))
+    """The whole batch flow in a database of its own, so its metrics table holds only its own row."""
+    return layers.refresh_all(store_for(spark, folder, "refresh"), Exports.load(spark, folder))
 
 
 # ---------------------------------------------------------------- serving over the popularity lists
