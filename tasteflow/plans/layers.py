@@ -97,7 +97,7 @@ def build_gold(store: Store, n: int = schemas.TOP_N, **als_params) -> DataFrame:
 def recommend_all(ratings: DataFrame, n: int = schemas.TOP_N, **als_params) -> DataFrame:
     """Implicit model on all ratings, then every user's n best unseen items."""
     codes = encode_ids(ratings)
-    models._check_dense(codes)
+    models.check_dense_ids(codes)
     matrix = interaction_matrix(ratings, codes).persist()
     try:
         model = models.fit_implicit_als(matrix, **als_params)

@@ -2,6 +2,7 @@
 
 from tasteflow.streaming.ratings import (
     CleanRatingsWriter,
+    clean_rating_stream,
     current_snapshot,
     item_counts_snapshot,
     ratings_stream,
@@ -13,6 +14,7 @@ from tasteflow.streaming.ratings import (
 
 __all__ = [
     "CleanRatingsWriter",
+    "clean_rating_stream",
     "current_snapshot",
     "item_counts_snapshot",
     "ratings_stream",

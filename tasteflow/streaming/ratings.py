@@ -1,21 +1,23 @@
 """Streaming clean ratings and running per-item and per-user aggregates.
 
-The clean stream reads rating export files as they land and appends only
-rows the clean table does not hold yet.  The clean table is partitioned by
-the month of ``ts`` (``ts_month``); an exact repeat has the same ``ts`` and
-therefore the same month, so each micro-batch compares itself only with the
-month partitions it touches, however late its rows are.  Live batches touch
-the current month and, for late rows, the one before; each batch writes one
-file per month it touches.  That comparison also makes a replayed
-micro-batch (after a restart) write nothing twice, so with the checkpointed
-source offsets every kept row is written exactly once.
-
-The running aggregates read the clean table as a file stream (each clean file
-is consumed once, tracked by the checkpoint), keep their totals in the
-streaming state store, and emit only changed keys each micro-batch to an
-append-only changelog tagged with the batch id.  The current totals are the
-latest changelog row per key.  For large state, run the session with the
-RocksDB state store provider.
+The clean stream reads rating export files as they land, drops incomplete
+rows and removes exact repeats with Structured Streaming's de-duplication:
+the state store keeps every distinct row seen so far, keyed by the row, so a
+repeat is dropped however late it arrives (no watermark: a replay may come at
+any time), and each micro-batch costs lookups for its own rows only.  Run the
+session with the RocksDB state store provider for large state.
+
+Each micro-batch's new rows go to their own folder, ``batch=<id>``, under the
+clean table.  A replayed micro-batch (after a restart) finds its folder
+complete and writes nothing; an attempt that failed before its write job
+committed left no visible files, and the replay writes the folder afresh.
+Together with the checkpointed source offsets and state, every kept row is
+written exactly once.
+
+The running aggregates read the clean table as a file stream (each file is
+consumed once, tracked by the checkpoint), keep their totals in the state
+store, and append only changed keys each micro-batch to a changelog tagged
+with the batch id.  The current totals are the latest changelog row per key.
 """
 
 from __future__ import annotations
@@ -24,19 +26,14 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tasteflow import schemas
-from tasteflow.operators.cleaning import clean_ratings
-
-KEY_COLUMNS = ["user_id", "item_id", "rating", "ts", "rating_date"]
-PARTITION_COLUMN = "ts_month"
-CLEAN_STREAM_SCHEMA = StructType(schemas.CLEAN_RATINGS.fields + [StructField(PARTITION_COLUMN, StringType(), True)])
+from tasteflow.functions import epoch_seconds_to_date
 
-
-def month_of(date_col: str = "rating_date") -> F.Column:
-    return F.date_format(F.col(date_col), "yyyy-MM")
+ROW_KEY = ["user_id", "item_id", "rating", "ts"]
+BATCH_COLUMN = "batch"
+CLEAN_STREAM_SCHEMA = StructType(schemas.CLEAN_RATINGS.fields + [StructField(BATCH_COLUMN, LongType(), True)])
 
 
 def ratings_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -47,44 +44,40 @@ def ratings_stream(spark: SparkSession, source: str, max_files_per_trigger: int
     return reader.parquet(source)
 
 
-def _ensure_table(spark: SparkSession, path: str, schema, partition: list[str]) -> None:
-    """Create an empty partitioned Parquet table at ``path`` unless one is there."""
+def clean_rating_stream(ratings: DataFrame) -> DataFrame:
+    """Complete, never-seen-before rows of a rating stream, with ``rating_date``."""
+    complete = ratings.select(*ROW_KEY).na.drop(how="any")
+    return complete.dropDuplicates(ROW_KEY).withColumn("rating_date", epoch_seconds_to_date("ts"))
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
     try:
-        spark.read.schema(schema).parquet(path).schema
+        spark.read.text(path).schema
+        return True
     except AnalysisException as err:
-        if err.getCondition() != "PATH_NOT_FOUND":
-            raise
-        spark.createDataFrame([], schema).write.mode("ignore").partitionBy(*partition).parquet(path)
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
 
 
 class CleanRatingsWriter:
-    """``foreachBatch`` function appending a batch's new clean rows to ``target``."""
+    """``foreachBatch`` function writing each micro-batch's rows to ``<target>/batch=<id>``."""
+
+    def __init__(self, target: str):
+        self.target = target.rstrip("/")
 
-    def __init__(self, spark: SparkSession, target: str):
-        self.target = target
-        _ensure_table(spark, target, CLEAN_STREAM_SCHEMA, [PARTITION_COLUMN])
+    def folder(self, batch_id: int) -> str:
+        return f"{self.target}/{BATCH_COLUMN}={batch_id}"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        fresh = clean_ratings(batch).withColumn(PARTITION_COLUMN, month_of()).persist()
-        try:
-            months = [r[0] for r in fresh.select(PARTITION_COLUMN).distinct().collect()]
-            if not months:
-                return
-            held = read_clean_stream_table(spark, self.target).where(F.col(PARTITION_COLUMN).isin(months))
-            new_rows = fresh.join(held, KEY_COLUMNS + [PARTITION_COLUMN], "left_anti")
-            (
-                new_rows.repartition(PARTITION_COLUMN)
-                .write.mode("append")
-                .partitionBy(PARTITION_COLUMN)
-                .parquet(self.target)
-            )
-        finally:
-            fresh.unpersist()
+        folder = self.folder(batch_id)
+        if _exists(batch.sparkSession, f"{folder}/_SUCCESS"):
+            return
+        batch.select(*ROW_KEY, "rating_date").write.mode("overwrite").parquet(folder)
 
 
 def read_clean_stream_table(spark: SparkSession, target: str) -> DataFrame:
-    """The clean table a clean stream maintains, month partition column included."""
+    """The clean table a clean stream maintains, ``batch`` column included."""
     return spark.read.schema(CLEAN_STREAM_SCHEMA).parquet(target)
 
 
@@ -95,8 +88,10 @@ def run_clean_stream(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the clean stream from a streaming ratings frame into ``target``."""
-    writer = ratings.writeStream.foreachBatch(CleanRatingsWriter(ratings.sparkSession, target)).option(
-        "checkpointLocation", checkpoint
+    writer = (
+        clean_rating_stream(ratings)
+        .writeStream.foreachBatch(CleanRatingsWriter(target))
+        .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()

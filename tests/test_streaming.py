@@ -45,8 +45,19 @@ def test_clean_stream_restarts_and_ends_equal_to_batch_clean(spark, scratch_dir)
 
 def test_replayed_batch_writes_nothing_twice(spark, scratch_dir):
     target = f"{scratch_dir}/clean"
-    writer = streams.CleanRatingsWriter(spark, target)
-    batch = _rows(spark, WAVES[0] + WAVES[1])
+    writer = streams.CleanRatingsWriter(target)
+    batch = cleaning.clean_ratings(_rows(spark, WAVES[0] + WAVES[1]))
     writer(batch, 0)
     writer(batch, 0)
-    assert streams.read_clean_stream_table(spark, target).count() == cleaning.clean_ratings(batch).count()
+    writer(batch.limit(1), 0)
+    assert streams.read_clean_stream_table(spark, target).count() == batch.count()
+
+
+def test_unfinished_batch_folder_is_rewritten(spark, scratch_dir):
+    target = f"{scratch_dir}/clean"
+    writer = streams.CleanRatingsWriter(target)
+    batch = cleaning.clean_ratings(_rows(spark, WAVES[0] + WAVES[1]))
+    # an attempt that stopped before committing: files but no success marker
+    batch.limit(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(writer.folder(3))
+    writer(batch, 3)
+    assert streams.read_clean_stream_table(spark, target).count() == batch.count()
