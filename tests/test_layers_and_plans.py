@@ -67,3 +67,28 @@ def test_user_lookup_filter_reaches_parquet(spark, scratch_dir):
     df = spark.read.parquet(f"{scratch_dir}/gold").where(F.col("user_id") == 1)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(user_id), EqualTo(user_id,1)]" in plan
+
+
+def test_quarantine_tables_add_up_to_the_input(spark, data_dir):
+    folder = os.path.join(data_dir, "odd")
+    if not os.path.isdir(folder):
+        folder = os.path.join(os.path.dirname(data_dir.rstrip("/")), "odd")
+    store = Store(spark, "tests_quarantine")
+    exports = Exports.load(spark, folder)
+    quarantined = layers.quarantine_ratings(store, exports.ratings, exports.movie_lines)
+    valid = store.read(layers.VALID_TABLE)
+    assert valid.count() + quarantined.count() == exports.ratings.count()
+    assert valid.where("rating NOT IN (1, 2, 3, 4, 5) OR item_id IS NULL OR ts IS NULL").count() == 0
+    assert {r.reason for r in quarantined.select("reason").distinct().collect()} <= {
+        "null_field", "nan_rating", "rating_out_of_range", "unknown_item",
+    }
+
+
+def test_dashboard_sections(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    report = queries.production_dashboard(spark, folder)
+    sections = {r.section for r in report.collect()}
+    assert {"summary", "most_recommended"} <= sections
+    assert ("lookup" in sections) != ("available_user" in sections)
+    summary = {r.label: r.value for r in report.where("section = 'summary'").collect()}
+    assert summary["users_served"] > 0 and summary["global_mean"] > 0
