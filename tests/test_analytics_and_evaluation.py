@@ -95,3 +95,10 @@ def test_baseline_metrics_in_one_pass(spark):
     assert math.isclose(row.rmse, math.sqrt(2), rel_tol=1e-12)
     empty_test = evaluation.baseline_metrics(split.where("is_train")).collect()[0]
     assert empty_test.rmse is None and empty_test.test_rows == 0
+
+
+def test_random_split_method(spark):
+    rows = [(u, i, 3, 0) for u in range(50) for i in range(20)]
+    split = evaluation.split_ratings(_ratings(spark, rows), method="random", seed=1)
+    share = split.where("is_train").count() / split.count()
+    assert 0.7 < share < 0.9
