@@ -377,6 +377,19 @@ SELECT 'clean_ratings' AS table_name, (SELECT count(*) FROM ratings) AS rows_bef
 UNION ALL SELECT 'clean_movies', (SELECT count(*) FROM parsed_movies), (SELECT count(*) FROM movies)
 UNION ALL SELECT 'clean_users', (SELECT count(*) FROM parsed_users), (SELECT count(*) FROM users)"""
 
+# Gold holds one row per user with at least one unrated item among all rated items.
+REFRESH_ALL = _with(_CLEAN, _MOVIES, _USERS) + """
+SELECT 'raw_ratings' AS table_name, (SELECT count(*) FROM ratings) AS row_count
+UNION ALL SELECT 'raw_movies', (SELECT count(*) FROM parsed_movies)
+UNION ALL SELECT 'raw_users', (SELECT count(*) FROM parsed_users)
+UNION ALL SELECT 'clean_ratings', (SELECT count(*) FROM clean)
+UNION ALL SELECT 'clean_movies', (SELECT count(*) FROM movies)
+UNION ALL SELECT 'clean_users', (SELECT count(*) FROM users)
+UNION ALL SELECT 'gold_recommendations', (
+  SELECT count(*) FROM (SELECT user_id, count(DISTINCT item_id) AS seen FROM clean GROUP BY user_id)
+  WHERE seen < (SELECT count(DISTINCT item_id) FROM clean))
+UNION ALL SELECT 'model_metrics', 1"""
+
 STREAM_CLEAN_RATINGS = CLEAN_RATINGS
 
 STREAM_ITEM_RATING_COUNTS = _with(_CLEAN) + """
@@ -438,6 +451,7 @@ QUERY_SQL = {
     "duplicate_ratings_report": DUPLICATE_RATINGS_REPORT,
     "ingest_raw": INGEST_RAW,
     "build_clean": BUILD_CLEAN,
+    "refresh_all": REFRESH_ALL,
     "stream_clean_ratings": STREAM_CLEAN_RATINGS,
     "stream_item_rating_counts": STREAM_ITEM_RATING_COUNTS,
     "stream_user_features": STREAM_USER_FEATURES,

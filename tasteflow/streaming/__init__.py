@@ -3,6 +3,7 @@
 from tasteflow.streaming.ratings import (
     CleanRatingsWriter,
     clean_rating_stream,
+    compact_changes,
     current_snapshot,
     item_counts_snapshot,
     ratings_stream,
@@ -15,6 +16,7 @@ from tasteflow.streaming.ratings import (
 __all__ = [
     "CleanRatingsWriter",
     "clean_rating_stream",
+    "compact_changes",
     "current_snapshot",
     "item_counts_snapshot",
     "ratings_stream",

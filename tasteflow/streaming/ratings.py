@@ -17,7 +17,8 @@ written exactly once.
 The running aggregates read the clean table as a file stream (each file is
 consumed once, tracked by the checkpoint), keep their totals in the state
 store, and append only changed keys each micro-batch to a changelog tagged
-with the batch id.  The current totals are the latest changelog row per key.
+with the batch id.  The current totals are the latest changelog row per key; a compaction writes
+them as a snapshot so later reads skip the change folders it covers.
 """
 
 from __future__ import annotations
@@ -106,8 +107,16 @@ def clean_table_stream(spark: SparkSession, clean_folder: str, max_files_per_tri
 
 
 def _append_changes(changelog: str):
+    """``foreachBatch`` function writing a micro-batch's changed keys to ``batch_id=<id>``.
+
+    A replayed micro-batch finds its folder complete and writes nothing.
+    """
+
     def write(changes: DataFrame, batch_id: int) -> None:
-        changes.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(changelog)
+        folder = f"{changelog.rstrip('/')}/batch_id={batch_id}"
+        if _exists(changes.sparkSession, f"{folder}/_SUCCESS"):
+            return
+        changes.write.mode("overwrite").parquet(folder)
 
     return write
 
@@ -147,19 +156,57 @@ def run_user_features_stream(clean: DataFrame, changelog: str, checkpoint: str,
     return _run_changes(user_totals(clean), changelog, checkpoint, available_now)
 
 
-def current_snapshot(spark: SparkSession, changelog: str, key: str, values: list[str]) -> DataFrame:
+def _latest_compaction(spark: SparkSession, snapshots: str | None) -> int | None:
+    """Newest complete compaction under ``snapshots`` (a listing of success markers only)."""
+    if not snapshots or not _exists(spark, snapshots):
+        return None
+    markers = spark.read.format("binaryFile").load(f"{snapshots.rstrip('/')}/upto=*/_SUCCESS").select("path")
+    upto = markers.select(F.regexp_extract("path", r"upto=([0-9]+)", 1).cast("bigint").alias("upto"))
+    return upto.agg(F.max("upto")).first()[0]
+
+
+def current_snapshot(
+    spark: SparkSession, changelog: str, key: str, values: list[str], snapshots: str | None = None
+) -> DataFrame:
     """Latest changelog row per key: the current state of a running aggregate.
 
-    A replayed micro-batch writes rows identical to its first attempt under
-    the same batch id, so taking the row of the largest batch id is exact.
+    With ``snapshots`` (see :func:`compact_changes`), the newest compaction is
+    read instead of the changes it covers; the ``batch_id`` partitions up to it
+    are pruned from the scan.
     """
-    log = spark.read.parquet(changelog)
+    log = spark.read.parquet(changelog).select(key, *values, "batch_id")
+    upto = _latest_compaction(spark, snapshots)
+    if upto is not None:
+        base = spark.read.parquet(f"{snapshots.rstrip('/')}/upto={upto}").select(key, *values, F.lit(upto).cast("bigint").alias("batch_id"))
+        log = base.unionByName(log.where(F.col("batch_id") > F.lit(upto)))
     latest = log.groupBy(key).agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
     return latest.select(key, *[F.col(f"v.{c}").alias(c) for c in values])
 
 
-def item_counts_snapshot(spark: SparkSession, changelog: str) -> DataFrame:
-    snap = current_snapshot(spark, changelog, "item_id", ["total_ratings", "stars", "last_ts"])
+def compact_changes(spark: SparkSession, changelog: str, snapshots: str, key: str, values: list[str]) -> int | None:
+    """Write the current state as ``<snapshots>/upto=<newest batch>``; returns that batch id.
+
+    Readers given ``snapshots`` then skip every change folder up to it.  The
+    change folders stay in place.
+    """
+    if not _exists(spark, changelog):
+        return None
+    newest = spark.read.parquet(changelog).agg(F.max("batch_id")).first()[0]
+    if newest is None:
+        return None
+    folder = f"{snapshots.rstrip('/')}/upto={newest}"
+    if not _exists(spark, f"{folder}/_SUCCESS"):
+        current_snapshot(spark, changelog, key, values, snapshots).write.mode("overwrite").parquet(folder)
+    return newest
+
+
+ITEM_VALUES = ["total_ratings", "stars", "last_ts"]
+USER_VALUES = ["rating_count", "stars"]
+
+
+def item_counts_snapshot(spark: SparkSession, changelog: str, snapshots: str | None = None) -> DataFrame:
+    """Current per-item totals: ``item_id, total_ratings, avg_rating, last_ts``."""
+    snap = current_snapshot(spark, changelog, "item_id", ITEM_VALUES, snapshots)
     return snap.select(
         "item_id",
         F.col("total_ratings").cast("bigint"),
@@ -168,8 +215,9 @@ def item_counts_snapshot(spark: SparkSession, changelog: str) -> DataFrame:
     )
 
 
-def user_features_snapshot(spark: SparkSession, changelog: str) -> DataFrame:
-    snap = current_snapshot(spark, changelog, "user_id", ["rating_count", "stars"])
+def user_features_snapshot(spark: SparkSession, changelog: str, snapshots: str | None = None) -> DataFrame:
+    """Current per-user features: ``user_id, avg_rating, rating_count``."""
+    snap = current_snapshot(spark, changelog, "user_id", USER_VALUES, snapshots)
     return snap.select(
         "user_id",
         (F.col("stars") / F.col("rating_count")).alias("avg_rating"),

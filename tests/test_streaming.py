@@ -41,6 +41,12 @@ def test_clean_stream_restarts_and_ends_equal_to_batch_clean(spark, scratch_dir)
     assert items == [(10, 3, 14 / 3, 1_600_200_000), (11, 2, 2.5, 1_600_100_000), (12, 1, 1.0, 1_600_300_000)]
     users = sorted(tuple(r) for r in streams.user_features_snapshot(spark, changes_users).collect())
     assert users == sorted(tuple(r) for r in segmentation.user_features(cleaning.clean_ratings(everything)).collect())
+    snapshots = f"{scratch_dir}/item_snapshots"
+    upto = streams.compact_changes(spark, changes_items, snapshots, "item_id", streams.ITEM_VALUES)
+    assert upto is not None
+    assert streams.compact_changes(spark, changes_items, snapshots, "item_id", streams.ITEM_VALUES) == upto
+    compacted = sorted(tuple(r) for r in streams.item_counts_snapshot(spark, changes_items, snapshots).collect())
+    assert compacted == items
 
 
 def test_replayed_batch_writes_nothing_twice(spark, scratch_dir):
