@@ -92,3 +92,18 @@ def test_dashboard_sections(spark, data_dir):
     assert ("lookup" in sections) != ("available_user" in sections)
     summary = {r.label: r.value for r in report.where("section = 'summary'").collect()}
     assert summary["users_served"] > 0 and summary["global_mean"] > 0
+
+
+def test_approximate_counts_within_five_percent(spark, data_dir):
+    for name in ("sf0.001", "sf0.01"):
+        folder = os.path.join(data_dir, name)
+        exact = queries.rating_cardinality(spark, folder).first()
+        approx = queries.approx_rating_cardinality(spark, folder).first()
+        assert abs(approx.approx_users - exact.distinct_users) <= 0.05 * exact.distinct_users
+        assert abs(approx.approx_items - exact.distinct_items) <= 0.05 * exact.distinct_items
+        assert approx.total_ratings == exact.total_ratings
+        exact_genre = {r.genre: r.distinct_users for r in queries.genre_rating_stats(spark, folder).collect()}
+        approx_genre = {r.genre: r.approx_users for r in queries.approx_users_per_genre(spark, folder).collect()}
+        assert set(approx_genre) == set(exact_genre)
+        for genre, n in exact_genre.items():
+            assert abs(approx_genre[genre] - n) <= 0.05 * n, genre
