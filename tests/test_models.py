@@ -62,3 +62,18 @@ def test_implicit_recommendations_follow_tastes_and_laws(spark, planted):
             [r.score for r in got], [-s for s, _ in scores], rtol=1e-4
         )
     matrix.unpersist()
+
+
+def test_served_lists_cover_fixed_users_and_lengths(spark, data_dir):
+    import os
+
+    from tasteflow.plans import layers, queries
+
+    folder = os.path.join(data_dir, "sf0.001")
+    ratings = queries.clean_ratings(spark, folder)
+    recs = layers.recommend_all(ratings, 5, rank=8, max_iter=5)
+    items = ratings.select("item_id").distinct().count()
+    seen = {r.user_id: r.n for r in ratings.groupBy("user_id").agg(F.count_distinct("item_id").alias("n")).collect()}
+    got = {r.user_id: r.n for r in recs.groupBy("user_id").agg(F.count("*").alias("n")).collect()}
+    expect = {u: min(5, items - s) for u, s in seen.items() if items - s > 0}
+    assert got == expect
