@@ -2,7 +2,10 @@
 
 A :class:`Store` is one catalog database holding a pipeline's tables.  Every
 write is a full overwrite, so a rerun, or a rerun after a stop part way,
-ends with the same contents and never doubles rows.  The metrics table is
+ends with the same contents and never doubles rows.  Each table lives at a
+fixed folder inside the database's location, so a table whose catalog entry
+was lost (a new metastore over the same storage) is simply overwritten, and
+the metrics table is re-attached with its stored rows.  The metrics table is
 partitioned by model label so that storing one model's row replaces only
 that label's partition.
 """
@@ -52,6 +55,11 @@ class Store:
     def name(self, table: str) -> str:
         return f"`{self.database}`.`{_check_ident(table)}`"
 
+    def table_path(self, table: str) -> str:
+        """The table's folder inside the database location."""
+        root = self.spark.catalog.getDatabase(self.database).locationUri.rstrip("/")
+        return f"{root}/{_check_ident(table)}"
+
     def exists(self, table: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.database}.{_check_ident(table)}")
 
@@ -60,17 +68,17 @@ class Store:
 
     def write(self, df: DataFrame, table: str) -> DataFrame:
         """Overwrite ``table`` with ``df`` (data and schema); returns the table."""
-        write_table(df, self.name(table), self.table_format)
+        write_table(df, self.name(table), self.table_format, self.table_path(table))
         return self.read(table)
 
     def recreate(self, df: DataFrame, table: str) -> DataFrame:
         """Drop ``table`` if it exists, then write it afresh."""
-        recreate_table(df, self.name(table), self.table_format)
+        recreate_table(df, self.name(table), self.table_format, self.table_path(table))
         return self.read(table)
 
     def replace(self, df: DataFrame, table: str) -> DataFrame:
         """Overwrite both the data and the schema of ``table``."""
-        replace_table(df, self.name(table), self.table_format)
+        replace_table(df, self.name(table), self.table_format, self.table_path(table))
         return self.read(table)
 
     def store_metric(self, model: str, row: DataFrame) -> DataFrame:
@@ -79,7 +87,7 @@ class Store:
         Only that label's partition is overwritten; other models' rows stay.
         Returns the stored row.
         """
-        store_metric(self.spark, self.name(METRICS_TABLE), model, row)
+        store_metric(self.spark, self.name(METRICS_TABLE), model, row, self.table_path(METRICS_TABLE))
         return self.read(METRICS_TABLE).where(F.col("model") == F.lit(model))
 
     def metrics(self) -> DataFrame | None:
@@ -91,22 +99,27 @@ def read_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
 
-def write_table(df: DataFrame, name: str, table_format: str = DEFAULT_FORMAT) -> None:
-    """Overwrite a catalog table with ``df``."""
-    df.write.mode("overwrite").format(table_format).saveAsTable(name)
+def write_table(df: DataFrame, name: str, table_format: str = DEFAULT_FORMAT, path: str | None = None) -> None:
+    """Overwrite a catalog table with ``df``, at ``path`` when given."""
+    writer = df.write.mode("overwrite").format(table_format)
+    if path:
+        writer = writer.option("path", path)
+    writer.saveAsTable(name)
 
 
-def recreate_table(df: DataFrame, name: str, table_format: str = DEFAULT_FORMAT) -> None:
+def recreate_table(df: DataFrame, name: str, table_format: str = DEFAULT_FORMAT, path: str | None = None) -> None:
     """``DROP TABLE IF EXISTS`` then write, so no earlier layout survives."""
     df.sparkSession.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", args={"name": name.replace("`", "")})
-    write_table(df, name, table_format)
+    write_table(df, name, table_format, path)
 
 
-def replace_table(df: DataFrame, name: str, table_format: str = DEFAULT_FORMAT) -> None:
+def replace_table(df: DataFrame, name: str, table_format: str = DEFAULT_FORMAT, path: str | None = None) -> None:
     """Overwrite data and schema; Delta needs ``overwriteSchema`` for that."""
     writer = df.write.mode("overwrite").format(table_format)
     if table_format == "delta":
         writer = writer.option("overwriteSchema", "true")
+    if path:
+        writer = writer.option("path", path)
     writer.saveAsTable(name)
 
 
@@ -128,16 +141,32 @@ def read_table_or_parquet(spark: SparkSession, name: str, path: str) -> DataFram
         raise
 
 
-def store_metric(spark: SparkSession, table: str, model: str, row: DataFrame) -> None:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, found by a file listing only."""
+    try:
+        spark.read.format("binaryFile").load(path).schema
+        return True
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+
+
+def store_metric(spark: SparkSession, table: str, model: str, row: DataFrame, path: str | None = None) -> None:
     """Overwrite the ``model`` partition of the metrics table with ``row``.
 
     Missing metric columns are stored as null.  A static partition spec makes
-    the overwrite touch that one label only.
+    the overwrite touch that one label only.  A table created over an existing
+    folder gets its stored partitions back.
     """
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {table} ({METRICS_COLUMNS}) "
-        f"USING {DEFAULT_FORMAT} PARTITIONED BY (model)"
-    )
+    if not spark.catalog.tableExists(table.replace("`", "")):
+        located = f" LOCATION '{path}'" if path else ""
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {table} ({METRICS_COLUMNS}) "
+            f"USING {DEFAULT_FORMAT} PARTITIONED BY (model){located}"
+        )
+        if path and path_exists(spark, path):
+            spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
     view = "_metric_row_" + re.sub(r"[^A-Za-z0-9_]", "_", model)
     cols = set(row.columns)
     row.select(

@@ -112,3 +112,15 @@ def test_fallback_read(spark, scratch_dir):
     store = Store(spark, "tests_fallback")
     store.write(gold, "gold")
     assert read_table_or_parquet(spark, store.name("gold"), f"{scratch_dir}/missing").count() == 4
+
+
+def test_store_survives_a_lost_catalog_entry(spark):
+    store = Store(spark, "tests_lost_catalog")
+    store.write(spark.createDataFrame([(1,)], "x int"), "t")
+    store.store_metric("a", spark.createDataFrame([(1.0,)], "rmse double"))
+    # the catalog forgets both tables while their folders stay, as with a new metastore
+    spark.sql(f"DROP TABLE {store.name('t')}")
+    spark.sql(f"DROP TABLE {store.name('model_metrics')}")
+    assert store.write(spark.createDataFrame([(2,)], "x int"), "t").collect()[0].x == 2
+    store.store_metric("b", spark.createDataFrame([(2.0,)], "rmse double"))
+    assert sorted((r.model, r.rmse) for r in store.metrics().collect()) == [("a", 1.0), ("b", 2.0)]
