@@ -66,3 +66,23 @@ def segment_demographics(segments: DataFrame, users: DataFrame) -> DataFrame:
         .groupBy("cluster", "gender", "age")
         .agg(F.count(F.lit(1)).alias("users"))
     )
+
+
+def segment_drift(ratings: DataFrame, high_rating: float = 4.0) -> DataFrame:
+    """Segment sizes per calendar month, with each month's own threshold.
+
+    For every month, users are labelled by the same rules over that month's
+    ratings only, against that month's mean activity, so users moving between
+    segments over time show up as changing sizes.  Columns: ``month, cluster,
+    cluster_name, users``.
+    """
+    monthly = ratings.select(F.date_format("rating_date", "yyyy-MM").alias("month"), "user_id", "rating")
+    features = monthly.groupBy("month", "user_id").agg(
+        F.avg("rating").alias("avg_rating"), F.count(F.lit(1)).alias("rating_count")
+    )
+    thresholds = features.groupBy("month").agg(F.avg("rating_count").alias("_mean_activity"))
+    active = F.col("rating_count") > F.col("_mean_activity")
+    cluster = F.when(active & (F.col("avg_rating") >= high_rating), 0).when(active, 1).otherwise(2)
+    names = F.when(cluster == 0, SEGMENTS[0]).when(cluster == 1, SEGMENTS[1]).otherwise(SEGMENTS[2])
+    labelled = features.join(thresholds, "month").select("month", cluster.cast("int").alias("cluster"), names.alias("cluster_name"))
+    return labelled.groupBy("month", "cluster", "cluster_name").agg(F.count(F.lit(1)).alias("users"))

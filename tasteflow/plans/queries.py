@@ -225,6 +225,10 @@ def segment_demographics(spark: SparkSession, folder: str) -> DataFrame:
     return segmentation.segment_demographics(segment_users(spark, folder), clean_users(spark, folder))
 
 
+def segment_drift(spark: SparkSession, folder: str) -> DataFrame:
+    return segmentation.segment_drift(clean_ratings(spark, folder))
+
+
 def split_ratings(spark: SparkSession, folder: str) -> DataFrame:
     return evaluation.split_ratings(clean_ratings(spark, folder))
 

@@ -302,6 +302,21 @@ SEGMENT_DEMOGRAPHICS = _with(_CLEAN, _SEGMENTS, _USERS) + """
 SELECT s.cluster, u.gender, u.age, count(*) AS users
 FROM segments s JOIN users u ON s.user_id = u.user_id GROUP BY s.cluster, u.gender, u.age"""
 
+SEGMENT_DRIFT = _with(_CLEAN) + """
+SELECT month, cluster, cluster_name, count(*) AS users FROM (
+  SELECT month,
+         CAST(CASE WHEN rating_count > m AND avg_rating >= 4.0 THEN 0 WHEN rating_count > m THEN 1 ELSE 2 END AS INTEGER)
+           AS cluster,
+         CASE WHEN rating_count > m AND avg_rating >= 4.0 THEN 'Loyal Enthusiasts'
+              WHEN rating_count > m THEN 'Critical Power-Users' ELSE 'Casual Viewers' END AS cluster_name
+  FROM (
+    SELECT *, avg(rating_count) OVER (PARTITION BY month) AS m FROM (
+      SELECT strftime(rating_date, '%Y-%m') AS month, user_id, avg(rating) AS avg_rating, count(*) AS rating_count
+      FROM clean GROUP BY month, user_id
+    )
+  )
+) GROUP BY month, cluster, cluster_name"""
+
 SPLIT_RATINGS = _with(_CLEAN, _SPLIT) + "SELECT * FROM split"
 
 GLOBAL_MEAN_BASELINE = _with(_CLEAN, _SPLIT) + """
@@ -436,6 +451,7 @@ QUERY_SQL = {
     "segment_users": SEGMENT_USERS,
     "segment_summary": SEGMENT_SUMMARY,
     "segment_demographics": SEGMENT_DEMOGRAPHICS,
+    "segment_drift": SEGMENT_DRIFT,
     "split_ratings": SPLIT_RATINGS,
     "global_mean_baseline": GLOBAL_MEAN_BASELINE,
     "baseline_rmse": BASELINE_RMSE,
