@@ -263,6 +263,13 @@ def explicit_als_rmse(spark: SparkSession, folder: str) -> DataFrame:
     return stored.select("model", F.col("test_rows").alias("test_rows_scored"), "rmse")
 
 
+def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Score the baseline and the explicit model, then compare the stored errors."""
+    baseline_rmse(spark, folder)
+    explicit_als_rmse(spark, folder)
+    return evaluation.model_comparison(store_for(spark, folder).metrics())
+
+
 # ---------------------------------------------------------------- models and recommendations
 
 

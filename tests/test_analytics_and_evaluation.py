@@ -102,3 +102,13 @@ def test_random_split_method(spark):
     split = evaluation.split_ratings(_ratings(spark, rows), method="random", seed=1)
     share = split.where("is_train").count() / split.count()
     assert 0.7 < share < 0.9
+
+
+def test_model_comparison_ratio(spark):
+    metrics = spark.createDataFrame(
+        [("global_mean", 10, 2.0), ("explicit_als", 9, 1.5)], "model string, test_rows bigint, rmse double"
+    )
+    got = {r.model: r.rmse_vs_baseline for r in evaluation.model_comparison(metrics).collect()}
+    assert got == {"global_mean": 1.0, "explicit_als": 0.75}
+    alone = spark.createDataFrame([("explicit_als", 9, 1.5)], "model string, test_rows bigint, rmse double")
+    assert evaluation.model_comparison(alone).collect()[0].rmse_vs_baseline is None
