@@ -7,7 +7,7 @@ never on the data.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
@@ -168,3 +168,53 @@ def orphan_report(ratings: DataFrame, users: DataFrame, items: DataFrame) -> Dat
         ).select(F.lit(kind).alias("kind"), "rows", "distinct_ids")
 
     return missing("unknown_user", "user_id", users).unionByName(missing("unknown_item", "item_id", items))
+
+
+SECONDS_PER_DAY = 86400
+ARRIVAL_BLOCK_ROWS = 1 << 22
+
+
+def late_arrivals(export: DataFrame, block_rows: int = ARRIVAL_BLOCK_ROWS) -> DataFrame:
+    """How late rows arrive: ``late_days, rows`` (0 for rows on time).
+
+    ``export`` must be a Parquet scan of the export files: arrival order is
+    file path, then row position in the file (``_metadata``).  A row is late
+    by the amount its ``ts`` lies below the largest ``ts`` of every row that
+    arrived before it; ``late_days`` rounds that up to whole days.  Rows
+    without ``ts`` are left out.
+
+    The running maximum needs no global sort: arrival order is cut into blocks
+    of ``block_rows`` rows, each block takes a running maximum over its own
+    rows (one window partition per block), and the maximum of all earlier
+    blocks (one number per block, combined on the driver) is added.
+    """
+    scan = export.select(
+        "ts",
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.row_index").alias("_row"),
+    ).withColumn("_block", F.floor(F.col("_row") / F.lit(block_rows)).cast("bigint"))
+    blocks = sorted(
+        ((r["_file"], r["_block"]), r["m"])
+        for r in scan.groupBy("_file", "_block").agg(F.max("ts").alias("m")).collect()
+    )
+    earlier, best = [], None
+    for key, m in blocks:
+        earlier.append((key, best))
+        if m is not None:
+            best = m if best is None else max(best, m)
+    offsets = export.sparkSession.createDataFrame(
+        [(f, b, v) for (f, b), v in earlier], "_file string, _block bigint, _earlier bigint"
+    )
+    within = F.max("ts").over(
+        Window.partitionBy("_file", "_block").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    prior = F.greatest(within, F.col("_earlier"))
+    lateness = F.greatest(prior - F.col("ts"), F.lit(0))
+    days = F.coalesce(F.ceil(lateness / F.lit(SECONDS_PER_DAY)), F.lit(0)).cast("bigint")
+    return (
+        scan.join(offsets, ["_file", "_block"], "left")
+        .select("ts", days.alias("late_days"))
+        .where(F.col("ts").isNotNull())
+        .groupBy("late_days")
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )

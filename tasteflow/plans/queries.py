@@ -141,6 +141,10 @@ def duplicate_ratings_report(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.duplicate_report(read_ratings(spark, folder))
 
 
+def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.late_arrivals(read_ratings(spark, folder))
+
+
 def orphan_ratings_report(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.orphan_report(clean_ratings(spark, folder), clean_users(spark, folder), clean_movies(spark, folder))
 

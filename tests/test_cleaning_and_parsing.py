@@ -157,3 +157,32 @@ def test_exports_from_text_files(spark, scratch_dir):
 def test_rating_date_in_another_zone(spark):
     df = spark.createDataFrame([(1, 1, 4.0, 978307200)], schemas.RATINGS)
     assert cleaning.add_rating_date(df, "America/Los_Angeles").collect()[0].rating_date == dt.date(2000, 12, 31)
+
+
+def test_late_arrivals_match_a_running_maximum(spark, scratch_dir):
+    import random
+
+    rnd = random.Random(3)
+    ts = []
+    clock = 1_600_000_000
+    for _ in range(3000):
+        clock += rnd.randint(0, 600)
+        ts.append(clock - (rnd.randint(1, 30) * 86400 if rnd.random() < 0.05 else 0))
+    ts[10] = None
+    rows = [(1, 1, 4.0, t) for t in ts]
+    for k in range(3):
+        part = rows[k * 1000 : (k + 1) * 1000]
+        spark.createDataFrame(part, schemas.RATINGS).coalesce(1).write.parquet(f"{scratch_dir}/ratings/part={k}")
+    export = spark.read.schema(schemas.RATINGS).parquet(*[f"{scratch_dir}/ratings/part={k}" for k in range(3)])
+    expect, best = {}, None
+    for t in ts:
+        if t is None:
+            continue
+        late = 0 if best is None or t >= best else math.ceil((best - t) / 86400)
+        expect[late] = expect.get(late, 0) + 1
+        best = t if best is None else max(best, t)
+    assert sorted({r.late_days: r.rows for r in profiling.late_arrivals(export).collect()}.items()) == sorted(
+        {r.late_days: r.rows for r in profiling.late_arrivals(export, block_rows=128).collect()}.items()
+    )
+    got = {r.late_days: r.rows for r in profiling.late_arrivals(export, block_rows=128).collect()}
+    assert got == expect
