@@ -108,8 +108,8 @@ def recommend_unseen(model: ALSModel, matrix: DataFrame, codes: DataFrame, n: in
     Users are grouped by the power of two c that covers ``n + seen``, and each
     group asks MLlib for its top ``2^c`` items (capped at the item count).  A
     heavy user therefore deepens only its own group's request, and there are
-    only logarithmically many requests.  Seen items are removed with an anti-join and the
-    first n kept per user, ties by item id.
+    only logarithmically many requests.  Seen items are removed with an
+    anti-join and the first n kept per user, ties by item id.
     """
     seen = matrix.select("user_idx", "item_idx")
     per_user = seen.groupBy("user_idx").agg(F.count(F.lit(1)).alias("seen"))
