@@ -194,6 +194,10 @@ def genre_rating_stats(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.genre_rating_stats(clean_ratings(spark, folder), clean_movies(spark, folder))
 
 
+def genre_affinity(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.genre_affinity(clean_ratings(spark, folder), clean_movies(spark, folder))
+
+
 def approx_users_per_genre(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.approx_users_per_genre(clean_ratings(spark, folder), clean_movies(spark, folder))
 

@@ -165,6 +165,18 @@ SELECT genre, count(*) AS total_ratings, count(DISTINCT user_id) AS distinct_use
 FROM (SELECT c.user_id, c.rating, unnest(m.genres_list) AS genre FROM clean c JOIN movies m ON c.item_id = m.item_id)
 GROUP BY genre"""
 
+GENRE_AFFINITY = _with(_CLEAN, _MOVIES) + """
+, rated AS (
+  SELECT c.user_id, c.item_id FROM clean c WHERE c.item_id IN (SELECT item_id FROM movies)
+),
+totals AS (SELECT user_id, count(*) AS total FROM rated GROUP BY user_id),
+per_genre AS (
+  SELECT r.user_id, g.genre, count(*) AS ratings
+  FROM rated r JOIN (SELECT item_id, unnest(genres_list) AS genre FROM movies) g ON r.item_id = g.item_id
+  GROUP BY r.user_id, g.genre
+)
+SELECT p.user_id, p.genre, p.ratings, p.ratings / t.total AS share FROM per_genre p JOIN totals t ON p.user_id = t.user_id"""
+
 RATING_DISTRIBUTION = _with(_CLEAN) + """
 SELECT rating, count(*) AS ratings, count(*) / (SELECT count(*) FROM clean) AS share
 FROM clean GROUP BY rating"""
@@ -432,6 +444,7 @@ QUERY_SQL = {
     "genre_counts": GENRE_COUNTS,
     "item_rating_stats": ITEM_RATING_STATS,
     "genre_rating_stats": GENRE_RATING_STATS,
+    "genre_affinity": GENRE_AFFINITY,
     "rating_distribution": RATING_DISTRIBUTION,
     "preview_clean_ratings": PREVIEW_CLEAN_RATINGS,
     "parse_movie_lines": PARSE_MOVIE_LINES,
