@@ -254,6 +254,10 @@ def baseline_rmse(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def cold_start_report(spark: SparkSession, folder: str) -> DataFrame:
+    return evaluation.cold_start_report(split_ratings(spark, folder))
+
+
 def fit_explicit_als(spark: SparkSession, folder: str) -> DataFrame:
     split = split_ratings(spark, folder)
     train = evaluation.train_rows(split)

@@ -343,6 +343,13 @@ SELECT 'global_mean' AS model,
        sqrt(avg(power(rating - (SELECT avg(rating) FROM split WHERE is_train), 2)) FILTER (WHERE NOT is_train)) AS rmse
 FROM split"""
 
+COLD_START_REPORT = _with(_CLEAN, _SPLIT) + """
+SELECT 'user' AS kind, count(DISTINCT user_id) AS ids, count(*) AS test_rows
+FROM split WHERE NOT is_train AND user_id NOT IN (SELECT user_id FROM split WHERE is_train)
+UNION ALL
+SELECT 'item', count(DISTINCT item_id), count(*)
+FROM split WHERE NOT is_train AND item_id NOT IN (SELECT item_id FROM split WHERE is_train)"""
+
 POPULAR_UNSEEN_TOP5 = _with(_CLEAN, _POPULAR) + "SELECT * FROM top5"
 
 POPULAR_UNSEEN_WIDE = _with(_CLEAN, _POPULAR) + "SELECT * FROM gold"
@@ -468,6 +475,7 @@ QUERY_SQL = {
     "split_ratings": SPLIT_RATINGS,
     "global_mean_baseline": GLOBAL_MEAN_BASELINE,
     "baseline_rmse": BASELINE_RMSE,
+    "cold_start_report": COLD_START_REPORT,
     "popular_unseen_top5": POPULAR_UNSEEN_TOP5,
     "popular_unseen_wide": POPULAR_UNSEEN_WIDE,
     "user_recommendation": USER_RECOMMENDATION,
