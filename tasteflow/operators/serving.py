@@ -44,6 +44,20 @@ def user_top_n(recs: DataFrame, items: DataFrame, user_id: int) -> DataFrame:
     )
 
 
+def user_history(ratings: DataFrame, items: DataFrame, user_id: int) -> DataFrame:
+    """A user's ratings with titles, newest first: ``user_id, item_id, title, rating, ts, rating_date``.
+
+    The user filter reaches the scan; an item on two catalogue rows shows
+    both titles, and uncatalogued items drop out.
+    """
+    return (
+        filter_user(ratings, user_id)
+        .join(items.select("item_id", "title"), "item_id", "inner")
+        .select("user_id", "item_id", "title", "rating", "ts", "rating_date")
+        .orderBy(F.desc("ts"), F.asc("item_id"), F.asc("title"), F.asc("rating"))
+    )
+
+
 def available_users(gold: DataFrame, n: int = 5) -> DataFrame:
     """The n smallest distinct user ids served, ascending (a top-k, not a sort)."""
     return gold.select("user_id").distinct().orderBy("user_id").limit(n)

@@ -338,6 +338,10 @@ def user_top_n(spark: SparkSession, folder: str) -> DataFrame:
     return serving.user_top_n(popular_unseen_top5(spark, folder), clean_movies(spark, folder), LOOKUP_USER)
 
 
+def user_history_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    return serving.user_history(clean_ratings(spark, folder), clean_movies(spark, folder), LOOKUP_USER)
+
+
 def available_users(spark: SparkSession, folder: str) -> DataFrame:
     return serving.available_users(popular_unseen_wide(spark, folder))
 

@@ -362,6 +362,11 @@ USER_TOP_N = _with(_CLEAN, _POPULAR, _MOVIES) + """
 SELECT t.user_id, t.rank, t.item_id, m.title, t.score
 FROM top5 t JOIN movies m ON t.item_id = m.item_id WHERE t.user_id = 1"""
 
+USER_HISTORY_LOOKUP = _with(_CLEAN, _MOVIES) + """
+SELECT c.user_id, c.item_id, m.title, c.rating, c.ts, c.rating_date
+FROM clean c JOIN movies m ON c.item_id = m.item_id WHERE c.user_id = 1
+ORDER BY c.ts DESC, c.item_id, m.title, c.rating"""
+
 AVAILABLE_USERS = _with(_CLEAN, _POPULAR) + "SELECT DISTINCT user_id FROM gold ORDER BY user_id LIMIT 5"
 
 MOST_RECOMMENDED = _with(_CLEAN, _POPULAR, _MOVIES) + """
@@ -480,6 +485,7 @@ QUERY_SQL = {
     "popular_unseen_wide": POPULAR_UNSEEN_WIDE,
     "user_recommendation": USER_RECOMMENDATION,
     "user_top_n": USER_TOP_N,
+    "user_history_lookup": USER_HISTORY_LOOKUP,
     "available_users": AVAILABLE_USERS,
     "most_recommended": MOST_RECOMMENDED,
     "recommendation_coverage": RECOMMENDATION_COVERAGE,
