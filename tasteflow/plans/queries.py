@@ -168,6 +168,10 @@ def monthly_rating_trend(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.monthly_rating_trend(clean_ratings(spark, folder))
 
 
+def weekly_active_users(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.weekly_active_users(clean_ratings(spark, folder))
+
+
 def join_ratings_movies(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.join_items(clean_ratings(spark, folder), clean_movies(spark, folder)).select(
         "user_id", "item_id", "rating", "ts", "rating_date", "title", "genres", "genres_list"

@@ -139,6 +139,13 @@ SELECT strftime(rating_date, '%Y-%m') AS month, count(*) AS ratings, count(DISTI
        avg(rating) AS avg_rating
 FROM clean GROUP BY month"""
 
+WEEKLY_ACTIVE_USERS = _with(_CLEAN) + """
+, active AS (SELECT DISTINCT CAST(date_trunc('week', rating_date) AS DATE) AS week, user_id FROM clean),
+first_week AS (SELECT user_id, min(week) AS fw FROM active GROUP BY user_id)
+SELECT a.week, count(*) AS users, count(*) FILTER (WHERE a.week = f.fw) AS new_users,
+       count(*) FILTER (WHERE a.week <> f.fw) AS returning_users
+FROM active a JOIN first_week f ON a.user_id = f.user_id GROUP BY a.week"""
+
 JOIN_RATINGS_MOVIES = _with(_CLEAN, _MOVIES) + """
 SELECT c.user_id, c.item_id, c.rating, c.ts, c.rating_date, m.title, m.genres, m.genres_list
 FROM clean c JOIN movies m ON c.item_id = m.item_id"""
@@ -450,6 +457,7 @@ QUERY_SQL = {
     "explode_genres": EXPLODE_GENRES,
     "daily_rating_counts": DAILY_RATING_COUNTS,
     "monthly_rating_trend": MONTHLY_RATING_TREND,
+    "weekly_active_users": WEEKLY_ACTIVE_USERS,
     "join_ratings_movies": JOIN_RATINGS_MOVIES,
     "title_stats": TITLE_STATS,
     "top_titles": TOP_TITLES,
