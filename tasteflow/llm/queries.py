@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tasteflow.llm import language_id, line_dedup, simhash
+from tasteflow.config import fresh_state_dir
+from tasteflow.llm import language_id, line_dedup, mixing, simhash, token_counts, token_store
 from tasteflow.llm.common import read_table
 
 
@@ -22,6 +25,12 @@ def predict_languages(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
 
 
+def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that the source mix takes of every document, beside its source's target."""
+    mix = mixing.mix_sources(read_table(spark, folder, "documents"))
+    return mix.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     groups = simhash.near_duplicate_groups(read_table(spark, folder, "documents"))
@@ -32,3 +41,21 @@ def drop_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Line counts and digest of every document without the lines found in ten documents or more."""
     kept = line_dedup.drop_frequent_lines(read_table(spark, folder, "documents"))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def write_token_ids(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """Place, length and checksum of every document's ids, read back from a new token store."""
+    tokenizer = f"{tokenizer_folder or os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
+    store = fresh_state_dir(spark, "token-store")
+    token_store.write_tokens(read_table(spark, folder, "documents"), tokenizer, store)
+    tokens = token_store.read_tokens(spark, store)
+    return tokens.select("doc_id", "start", (F.length("ids") / 4).cast("bigint").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def count_document_tokens(spark: SparkSession, folder: str, tokenizer_folder: str | None = None, limit: int = 4096) -> DataFrame:
+    """Exact token count of every document, and whether it exceeds a context of ``limit`` tokens."""
+    model = f"{tokenizer_folder or os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
+    docs = read_table(spark, folder, "documents")
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint")
+    counted = docs.select("doc_id", size.alias("n_bytes"), token_counts.count_tokens(spark, F.col("text"), model).alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > limit)
