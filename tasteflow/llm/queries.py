@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tasteflow.config import fresh_state_dir
-from tasteflow.llm import language_id, line_dedup, mixing, simhash, token_counts, token_store
+from tasteflow.llm import decontamination, language_id, line_dedup, mixing, quality, simhash, token_counts, token_store, topk_search
 from tasteflow.llm.common import read_table
 
 
@@ -25,6 +25,16 @@ def predict_languages(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
 
 
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best inner-product matches of every fiftieth vector id, over all vectors."""
+    return topk_search.exact_top_k(read_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark passage, with the item and the words it covers."""
+    return decontamination.find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Words that the source mix takes of every document, beside its source's target."""
     mix = mixing.mix_sources(read_table(spark, folder, "documents"))
@@ -43,6 +53,15 @@ def drop_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
+def score_document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, learned from the labels of four fifths of the ids."""
+    held_out = _in_fold(5, 0)
+    docs = read_table(spark, folder, "documents")
+    model = quality.fit_quality_model(docs, read_table(spark, folder, "labels").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), quality.score_quality(spark, model, F.col("text")).alias("score"))
+    return scored.withColumn("predicted", F.when(F.col("score") >= 0.3, 1).otherwise(0))
+
+
 def write_token_ids(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
     """Place, length and checksum of every document's ids, read back from a new token store."""
     tokenizer = f"{tokenizer_folder or os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
