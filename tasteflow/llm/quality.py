@@ -3,8 +3,9 @@
 Every token has a fixed sparse random index vector.  A word's vector adds up the
 index vectors of its neighbours over the training texts, so words used alike get
 like vectors, and no vocabulary has to be kept: tokens are hashed to a fixed
-number of rows.  A document is the mean and the spread of its tokens' vectors.  A
-two-layer network scores it, and a temperature fitted on texts that the network
+number of rows.  A document is the mean and the spread of its tokens' vectors and
+their agreement with the next token's, which shows repetition.  A two-layer
+network scores it, and a temperature fitted on texts that the network
 did not see makes the score a probability.
 """
 
@@ -22,6 +23,7 @@ from tasteflow.llm.common import character_kinds, code_points, cut_lineage, hash
 
 ROW_BITS = 15
 WIDTH = 32
+POOLED = 3 * WIDTH
 REACH = 2
 HIDDEN = 24
 MAX_TRAINING_ROWS = 20_000
@@ -41,16 +43,18 @@ def _token_rows(texts: list[str], kinds: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def _pool(texts: list[str], vectors: np.ndarray, kinds: np.ndarray) -> np.ndarray:
-    """Mean and standard deviation of every text's token vectors; zeros for no token."""
+    """Mean, spread and agreement with the next of every text's token vectors; zeros for no token."""
     rows, first = _token_rows(texts, kinds)
     sizes = np.diff(first)
-    pooled = np.zeros((len(texts), 2 * WIDTH))
+    pooled = np.zeros((len(texts), POOLED))
     full = np.flatnonzero(sizes)
     if len(full):
         found = vectors[rows]
-        mean = np.add.reduceat(found, first[full], axis=0, dtype=np.float64) / sizes[full, None]
-        square = np.add.reduceat(found * found, first[full], axis=0, dtype=np.float64) / sizes[full, None]
-        pooled[full] = np.hstack((mean, np.sqrt(np.maximum(square - mean * mean, 0))))
+        following = np.arange(1, len(rows) + 1)
+        following[first[full + 1] - 1] -= 1
+        sums = (np.add.reduceat(x, first[full], axis=0, dtype=np.float64) for x in (found, found * found, found * found[following]))
+        mean, square, joint = (x / sizes[full, None] for x in sums)
+        pooled[full] = np.hstack((mean, np.sqrt(np.maximum(square - mean * mean, 0)), joint - mean * mean))
     return pooled
 
 
@@ -96,8 +100,8 @@ def _train_network(inputs: np.ndarray, labels: np.ndarray, epochs: int = 60, rat
 
 
 def _fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
-    """The temperature with the least logistic loss."""
-    tried = np.exp(np.linspace(-2, 3, 101))
+    """The temperature, 1 or more, with the least logistic loss."""
+    tried = np.exp(np.linspace(0, 4, 101))
     losses = [np.mean(np.logaddexp(0, logits / t) - labels * logits / t) for t in tried]
     return float(tried[int(np.argmin(losses))])
 
@@ -108,12 +112,15 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TR
     ``docs`` has ``doc_id`` and ``text``; ``labels`` has ``doc_id`` and ``quality``
     (0 or 1; rows with null are left out, and of repeated ids the highest label
     counts).  At most ``max_rows`` labelled ids take part, picked by a hash of the
-    id, so what the model needs on the driver has a fixed size.  Without any
-    labelled text every score is 0.5.
+    id, so what the model needs on the driver has a fixed size.  Half of them, by
+    a hash of the text, give the word vectors and the others train the network,
+    which so meets words in the state in which new texts hold them.  Without
+    any labelled text every score is 0.5.
     """
     known = labels.where("quality is not null").groupBy("doc_id").agg(F.max("quality").cast("int").alias("quality"))
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     sample = cut_lineage(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "quality").repartition(_TASKS))
+    for_words = F.pmod(F.xxhash64("text"), F.lit(2)) == 0
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kinds, index = character_kinds(), _index_vectors()
@@ -136,7 +143,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TR
         sums = pa.FixedSizeListArray.from_arrays(pa.array(total[found].ravel()), WIDTH + 1).cast(pa.list_(pa.float64()))
         yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), sums], names=["row", "sums"])
 
-    summed = sample.select("text").mapInArrow(gather, "row int, sums array<double>").groupBy("row")
+    summed = sample.where(for_words).select("text").mapInArrow(gather, "row int, sums array<double>").groupBy("row")
     table = summed.agg(*(F.sum(F.col("sums")[i]).alias(f"s{i}") for i in range(WIDTH + 1))).toArrow()
     vectors = _index_vectors() * np.float32(0.5)
     sums = np.column_stack([table.column(i + 1).to_numpy() for i in range(WIDTH + 1)])
@@ -150,12 +157,12 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TR
             pooled = [row.tobytes() for block in text_blocks(batch.column(0).to_pylist()) for row in _pool(block, shared.value, kinds)]
             yield pa.RecordBatch.from_arrays([pa.array(pooled, pa.binary()), batch.column(1)], names=["pooled", "quality"])
 
-    rows = sample.mapInArrow(pool, "pooled binary, quality int").orderBy(F.xxhash64("pooled"), "quality").toArrow()
-    pooled = np.frombuffer(b"".join(rows.column("pooled").to_pylist())).reshape(-1, 2 * WIDTH)
+    rows = sample.where(~for_words).mapInArrow(pool, "pooled binary, quality int").orderBy(F.xxhash64("pooled"), "quality").toArrow()
+    pooled = np.frombuffer(b"".join(rows.column("pooled").to_pylist())).reshape(-1, POOLED)
     quality = rows.column("quality").to_numpy().astype(np.float64)
     if not len(quality):
-        empty = (np.zeros((2 * WIDTH, HIDDEN)), np.zeros(HIDDEN), np.zeros(HIDDEN), np.zeros(1))
-        return QualityModel(vectors, np.zeros(2 * WIDTH), np.ones(2 * WIDTH), empty, 1.0)
+        empty = (np.zeros((POOLED, HIDDEN)), np.zeros(HIDDEN), np.zeros(HIDDEN), np.zeros(1))
+        return QualityModel(vectors, np.zeros(POOLED), np.ones(POOLED), empty, 1.0)
     shift, scale = pooled.mean(axis=0), pooled.std(axis=0) + 1e-6
     inputs = (pooled - shift) / scale
     calibrating = np.arange(len(inputs)) % 5 == 4
