@@ -153,3 +153,14 @@ def identify_language(spark, model: LanguageModel, text: Column) -> Column:
 
 def has_letter(text: Column) -> Column:
     return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+
+
+def keep_identified(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` whose language the model learned from them tells with enough certainty.
+
+    Texts without a letter go.  When no row has a language label there is
+    nothing to judge by, and every text with a letter stays.
+    """
+    model = fit_language_model(docs)
+    known = has_letter(F.col("text"))
+    return docs.where(known & (identify_language(docs.sparkSession, model, F.col("text")).score >= min_score) if model.languages else known)

@@ -26,6 +26,7 @@ WEIGHTS = (3, 1, 2)
 SHARE = 1.5
 MAX_REPEATS = 2
 GROUP = 32
+SMALL_ROWS = 50_000
 
 
 def count_words(text: Column) -> Column:
@@ -90,6 +91,11 @@ def _fold(units: DataFrame, level: int) -> DataFrame:
     return units.groupBy("source", "grp").agg(items.alias("items")).select("source", "grp", F.aggregate("items", start, _trade).alias("r"))
 
 
+def _joinable(table: DataFrame) -> DataFrame:
+    """``table`` marked for broadcast when it is small, so that a large source stays spread."""
+    return F.broadcast(table) if table.count() <= SMALL_ROWS else table
+
+
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE, max_repeats: int = MAX_REPEATS) -> DataFrame:
     """How often the mix takes every document of ``docs`` (``doc_id``, ``source``, ``text``).
 
@@ -99,7 +105,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: floa
     taken together.
     """
     sized = cut_lineage(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "source", count_words(F.col("text")).alias("size")))
-    targets = cut_lineage(source_targets(sized, weights, share, max_repeats))
+    targets = _joinable(cut_lineage(source_targets(sized, weights, share, max_repeats)))
     words = sized.where("size > 0").groupBy("source", "doc_id").agg(F.sum("size").cast("double").alias("w"))
     groups = words.groupBy("source").agg(F.ceil(F.count("*") / GROUP).alias("groups"))
     known = targets.join(groups, targets.source.eqNullSafe(groups.source)).select(
@@ -130,7 +136,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: floa
 
 def repeat_to_mix(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: every row of ``docs`` as many times as :func:`mix_sources` takes it."""
-    copies = mix_sources(docs, **options).where("copies > 0").select("doc_id", "source", "copies").distinct()
-    same = (docs.doc_id == copies.doc_id) & docs.source.eqNullSafe(copies.source) & (count_words(docs.text) > 0)
-    repeated = docs.join(copies, same).select(docs["*"], F.explode(F.sequence(F.lit(1), copies.copies)).alias("_copy"))
-    return repeated.select(*[repeated[c] for c in docs.columns])
+    taken = mix_sources(docs, **options).where("copies > 0").select("doc_id", "source", "copies").distinct()
+    copies = taken.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).alias("mix")
+    same = (F.col("docs.doc_id") == F.col("mix.doc_id")) & F.col("docs.source").eqNullSafe(F.col("mix.source"))
+    return docs.where(count_words(F.col("text")) > 0).alias("docs").join(copies, same).select("docs.*")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tasteflow.config import fresh_state_dir
-from tasteflow.llm import decontamination, language_id, line_dedup, mixing, quality, simhash, token_counts, token_store, topk_search
+from tasteflow.llm import decontamination, language_id, line_dedup, mixing, personal_data, quality, simhash, token_counts, token_store, topk_search
 from tasteflow.llm.common import read_table
 
 
@@ -25,6 +25,19 @@ def predict_languages(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
 
 
+def find_document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: pattern matches per kind, their digest, and all spans."""
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    found = read_table(spark, folder, "documents").select("doc_id", personal_data.find_personal_data(spark, F.col("text")).alias("found"))
+    base = F.filter("found", lambda s: s.base)
+    kinds = F.transform(base, lambda s: s.kind)
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("bigint").alias(f"n_{kind}") for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
+
+
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five best inner-product matches of every fiftieth vector id, over all vectors."""
     return topk_search.exact_top_k(read_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
