@@ -183,7 +183,8 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, path: str, end_id: int =
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """Documents of a store: ``doc_id``, ``start`` (ids of all documents before it), ``ids``.
 
-    ``ids`` holds little-endian unsigned 32-bit integers, the end id included.
+    ``ids`` holds little-endian unsigned 32-bit integers, the end id included.  The
+    parts' offsets are broadcast: there is one for each task that wrote the store.
     """
     stored = spark.read.schema(SEGMENT).parquet(path)
     parts = stored.groupBy("part").agg(F.sum("n_tokens").alias("n"))
@@ -199,5 +200,5 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
                 begins = pa.array(np.array(starts, np.int64) + offset)
                 yield pa.RecordBatch.from_arrays([pa.array(doc_ids, pa.int64()), begins, pa.array(texts, pa.binary())], names=["doc_id", "start", "ids"])
 
-    located = stored.join(offsets, "part").select((F.col("offset") + F.col("first_token")).alias("offset"), "doc_ids", "doc_starts", "levels", "marks")
+    located = stored.join(F.broadcast(offsets), "part").select((F.col("offset") + F.col("first_token")).alias("offset"), "doc_ids", "doc_starts", "levels", "marks")
     return located.mapInArrow(documents, "doc_id bigint, start bigint, ids binary")
