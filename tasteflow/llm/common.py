@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tasteflow.config import state_root
@@ -25,7 +26,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def text_blocks(texts: list[str | None]) -> Iterator[list[str]]:
+def each_text(column: pa.Array) -> Iterator[str | None]:
+    """The texts of an Arrow column, with few of them in Python at a time."""
+    for at in range(0, len(column), 64):
+        yield from column[at : at + 64].to_pylist()
+
+
+def text_blocks(texts: Iterable[str | None]) -> Iterator[list[str]]:
     """Runs of whole texts holding about ``BLOCK_CHARS`` characters; null counts as empty."""
     block, size = [], 0
     for text in texts:

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tasteflow.llm.common import character_kinds, code_points, folded_letters, hash_tokens, text_blocks
+from tasteflow.llm.common import character_kinds, code_points, each_text, folded_letters, hash_tokens, text_blocks
 
 WINDOW = 13
 SIMILARITY = 0.8
@@ -64,7 +64,7 @@ def _seeds(texts: DataFrame, blank: int, bits=None) -> DataFrame:
         around = np.arange(-_REACH, _REACH + 1)
         for batch in batches:
             ids, done = batch.column(0).to_numpy(zero_copy_only=False), 0
-            for block in text_blocks(batch.column(1).to_pylist()):
+            for block in text_blocks(each_text(batch.column(1))):
                 codes, starts = code_points(block, "\n")
                 words, first = hash_tokens(folded[codes], starts, kinds, words_only=True)
                 text = np.repeat(np.arange(len(block)), np.diff(first))

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tasteflow.llm.common import code_points, text_blocks
+from tasteflow.llm.common import code_points, each_text, text_blocks
 
 BUCKET_BITS = 16
 ORDERS = (1, 2, 3)
@@ -135,7 +135,7 @@ def identify_language(spark, model: LanguageModel, text: Column) -> Column:
         names = pa.array([*known.languages, UNKNOWN], pa.string())
         for batch in batches:
             best, scores = [], []
-            for block in text_blocks(batch.to_pylist()):
+            for block in text_blocks(each_text(batch)):
                 if known.languages:
                     odds = known.score(block, letters)
                     best.append(odds.argmax(axis=1))

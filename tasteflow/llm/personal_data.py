@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from tasteflow.llm.common import code_points, text_blocks
+from tasteflow.llm.common import code_points, each_text, text_blocks
 from tasteflow.llm.tagger import best_tags, tag_scores, train_tagger
 
 KINDS = ("email", "ip", "card", "phone")
@@ -238,7 +238,7 @@ def find_personal_data(spark: SparkSession, text: Column) -> Column:
         weights, known = shared.value, _character_codes()
         for texts in batches:
             found = []
-            for block in text_blocks(texts.to_pylist()):
+            for block in text_blocks(each_text(texts)):
                 for own, tagged in zip(block, tagged_spans(block, weights, known)):
                     spans = personal_data_spans(own, tagged)
                     found.append([{"kind": KINDS[k], "start": a, "end": b, "base": base} for a, k, b, base in spans])
@@ -257,7 +257,7 @@ def mask_personal_data(spark: SparkSession, text: Column) -> Column:
         weights, known = shared.value, _character_codes()
         for texts in batches:
             masked = []
-            for block in text_blocks(texts.to_pylist()):
+            for block in text_blocks(each_text(texts)):
                 for own, tagged in zip(block, tagged_spans(block, weights, known)):
                     parts, free = [], 0
                     for start, kind, end, _ in personal_data_spans(own, tagged):

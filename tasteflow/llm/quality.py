@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tasteflow.llm.common import character_kinds, code_points, cut_lineage, hash_tokens, text_blocks
+from tasteflow.llm.common import character_kinds, code_points, cut_lineage, each_text, hash_tokens, text_blocks
 
 ROW_BITS = 15
 WIDTH = 32
@@ -126,7 +126,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TR
         kinds, index = character_kinds(), _index_vectors()
         total = np.zeros((1 << ROW_BITS, WIDTH + 1))
         for batch in batches:
-            for block in text_blocks(batch.column(0).to_pylist()):
+            for block in text_blocks(each_text(batch.column(0))):
                 rows, first = _token_rows(block, kinds)
                 text = np.repeat(np.arange(len(block)), np.diff(first))
                 context = np.zeros((len(rows), WIDTH + 1), np.float32)
@@ -154,7 +154,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TR
     def pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kinds = character_kinds()
         for batch in batches:
-            pooled = [row.tobytes() for block in text_blocks(batch.column(0).to_pylist()) for row in _pool(block, shared.value, kinds)]
+            pooled = [row.tobytes() for block in text_blocks(each_text(batch.column(0))) for row in _pool(block, shared.value, kinds)]
             yield pa.RecordBatch.from_arrays([pa.array(pooled, pa.binary()), batch.column(1)], names=["pooled", "quality"])
 
     rows = sample.where(~for_words).mapInArrow(pool, "pooled binary, quality int").orderBy(F.xxhash64("pooled"), "quality").toArrow()
@@ -179,7 +179,7 @@ def score_quality(spark, model: QualityModel, text: Column) -> Column:
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kinds, known = character_kinds(), shared.value
         for texts in batches:
-            scores = [known.score(_pool(block, known.vectors, kinds)) for block in text_blocks(texts.to_pylist())]
+            scores = [known.score(_pool(block, known.vectors, kinds)) for block in text_blocks(each_text(texts))]
             yield pa.array(np.concatenate(scores or [np.zeros(0)]))
 
     return score(text)

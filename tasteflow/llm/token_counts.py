@@ -17,6 +17,7 @@ import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 from operator import itemgetter
 
 import numpy as np
@@ -25,10 +26,11 @@ import sentencepiece
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from tasteflow.llm.common import text_blocks
+from tasteflow.llm.common import each_text, text_blocks
 
 SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
-CACHE_ENTRIES = 600_000
+CACHE_ENTRIES = 300_000
+KEPT_ENTRIES = CACHE_ENTRIES // 4
 LONG_WORD = 64
 _WORD = re.compile(" *[^ ]+| +")
 _BATCH = 1 << 14
@@ -43,6 +45,7 @@ class PrefixCounter:
 
     ``words`` maps a word without its leading space to the token counts of the
     word with it: entry i is the count of the space and the first i characters.
+    When full, it keeps the words met first, which are the common ones.
     """
 
     def __init__(self, model: bytes):
@@ -111,7 +114,7 @@ class PrefixCounter:
         words in numpy.  Long words go one by one and are not kept.
         """
         if len(self.words) + len(words) > CACHE_ENTRIES:
-            self.words.clear()
+            self.words = dict(islice(self.words.items(), KEPT_ENTRIES))
         words = sorted(words, key=len, reverse=True)
         for at in range(0, len(words), _BATCH):
             some = words[at : at + _BATCH]
@@ -211,7 +214,7 @@ def count_tokens(spark: SparkSession, text: Column, model_file: str) -> Column:
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         counter = _prefix_counter(model.value)
         for texts in batches:
-            blocks = text_blocks(texts.to_pylist())
+            blocks = text_blocks(each_text(texts))
             yield pa.array([n for block in blocks for n in counter.counts(block)], pa.int64())
 
     return count(text)

@@ -19,6 +19,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -27,11 +28,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tasteflow.llm.common import text_blocks
+from tasteflow.llm.common import each_text, text_blocks
 
 BLOCK_BYTES = 64
 SEGMENT_TOKENS = 1 << 20
-CACHE_WORDS = 600_000
+CACHE_WORDS = 300_000
+KEPT_WORDS = CACHE_WORDS // 4
 SEGMENT = (
     "part int, first_token bigint, n_tokens bigint, doc_ids array<bigint>, doc_starts array<bigint>, "
     "levels array<binary>, marks array<binary>, ranks array<binary>"
@@ -84,7 +86,8 @@ class WordEncoder:
     character between two visible ones, so the ids of such a text are those of
     its space-separated words in turn.  Texts where that does not hold (double
     spaces, special tokens) and tokenizers of another kind get whole texts
-    encoded.  The cache of words has a fixed number of entries.
+    encoded.  The cache of words has a fixed number of entries; when full, it keeps
+    the words met first, which are the common ones.
     """
 
     def __init__(self, definition: str):
@@ -123,7 +126,7 @@ class WordEncoder:
     def _learn(self, words: list[str]) -> None:
         """Encode ``words``, each as it is after a space, many in one text."""
         if len(self.words) + len(words) > CACHE_WORDS:
-            self.words.clear()
+            self.words = dict(islice(self.words.items(), KEPT_WORDS))
         for at in range(0, len(words), 1000):
             some = words[at : at + 1000]
             raw = self._whole(" " + " ".join(some))
@@ -165,7 +168,7 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, path: str, end_id: int =
 
         for batch in batches:
             ids = iter(batch.column(0).to_pylist())
-            for block in text_blocks(batch.column(1).to_pylist()):
+            for block in text_blocks(each_text(batch.column(1))):
                 for encoded in encoder.encode(block):
                     doc_ids.append(next(ids))
                     texts.append(encoded + end)
