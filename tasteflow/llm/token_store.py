@@ -32,8 +32,7 @@ from tasteflow.llm.common import each_text, text_blocks
 
 BLOCK_BYTES = 64
 SEGMENT_TOKENS = 1 << 20
-CACHE_WORDS = 300_000
-KEPT_WORDS = CACHE_WORDS // 4
+CACHE_WORDS = 600_000
 SEGMENT = (
     "part int, first_token bigint, n_tokens bigint, doc_ids array<bigint>, doc_starts array<bigint>, "
     "levels array<binary>, marks array<binary>, ranks array<binary>"
@@ -90,7 +89,7 @@ class WordEncoder:
     the words met first, which are the common ones.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, cache_words: int = CACHE_WORDS):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         parts = json.loads(definition)
@@ -98,6 +97,7 @@ class WordEncoder:
         self.by_word = not parts["normalizer"] and split.get("type") == "ByteLevel" and split["use_regex"] and not split["add_prefix_space"]
         self.special = re.compile("|".join(re.escape(t["content"]) for t in parts["added_tokens"]) or "(?!)")
         self.words: dict[str, bytes] = {}
+        self.cache_words = cache_words
         vocabulary = self.tokenizer.get_vocab()
         self.sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self.sizes[list(vocabulary.values())] = [len(token) for token in vocabulary]
@@ -125,8 +125,8 @@ class WordEncoder:
 
     def _learn(self, words: list[str]) -> None:
         """Encode ``words``, each as it is after a space, many in one text."""
-        if len(self.words) + len(words) > CACHE_WORDS:
-            self.words = dict(islice(self.words.items(), KEPT_WORDS))
+        if len(self.words) + len(words) > self.cache_words:
+            self.words = dict(islice(self.words.items(), self.cache_words // 4))
         for at in range(0, len(words), 1000):
             some = words[at : at + 1000]
             raw = self._whole(" " + " ".join(some))
@@ -139,16 +139,19 @@ class WordEncoder:
 
 
 @lru_cache(maxsize=1)
-def _encoder(definition: str) -> WordEncoder:
+def _encoder(definition: str, cache_words: int) -> WordEncoder:
     """One encoder per worker process, so tasks share its cache."""
-    return WordEncoder(definition)
+    return WordEncoder(definition, cache_words)
 
 
-def write_tokens(docs: DataFrame, tokenizer_file: str, path: str, end_id: int = 0, segment_tokens: int = SEGMENT_TOKENS) -> None:
+def write_tokens(
+    docs: DataFrame, tokenizer_file: str, path: str, end_id: int = 0, segment_tokens: int = SEGMENT_TOKENS, cache_words: int = CACHE_WORDS
+) -> None:
     """Encode the whole texts of ``docs`` (``doc_id``, ``text``) and write them to ``path``.
 
     ``end_id`` follows every document.  Special strings inside a text are
-    encoded as the tokenizer does by default.  Null texts count as empty.  Rows
+    encoded as the tokenizer does by default.  Each Python worker keeps the ids of up
+    to ``cache_words`` words, about 200 bytes each.  Null texts count as empty.  Rows
     that repeat an id are kept, in the order of their texts.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
@@ -156,7 +159,7 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, path: str, end_id: int =
     end = np.array([end_id], "<u4").tobytes()
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = _encoder(definition.value), TaskContext.get().partitionId()
+        encoder, part = _encoder(definition.value, cache_words), TaskContext.get().partitionId()
         doc_ids, texts, size, first = [], [], 0, 0
 
         def segment() -> pa.RecordBatch:

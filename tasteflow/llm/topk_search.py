@@ -3,11 +3,12 @@
 Vectors are dealt into blocks.  In a block's index every dimension lists its
 vectors by component, cut into segments of like value.  For a query, a segment's
 impact is what its vectors gain at least over the dimension's worst value.
-Segments of all dimensions are processed by descending impact and add it to the
-scores of their vectors.  At any time, what a vector can still gain is bounded by
-the next impact of every dimension plus the rounding of the segments.  The search
-stops only when that bound leaves few vectors that may be among the best; those
-get their exact scores.
+Segments of all dimensions are processed by descending impact, in a few rounds, and
+add it to the scores of their vectors.  At any time, what a vector can still gain is
+bounded by the next impact of every dimension plus the rounding of the segments.
+After each round the leading vectors get their exact scores, and all that can no longer reach the
+worst of these drop out.  The search stops only when that proof leaves few
+vectors; those get their exact scores.
 
 Queries also come in blocks, and every query block meets every vector block, so no
 task holds more than one block of each.
@@ -28,6 +29,8 @@ SCALE = 256
 VECTOR_BLOCK = 8192
 QUERY_BLOCK = 256
 SEGMENTS = 12
+ROUNDS = (0.6, 1.0)
+FEW = 2
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:
@@ -39,15 +42,17 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
 
 
 class ImpactIndex:
-    """Segments of one block: for each its dimension, value range and vectors."""
+    """One block's segments: the value range of each, and each vector's segment per dimension."""
 
     def __init__(self, ids: np.ndarray, rows: np.ndarray):
         self.ids, self.rows = ids, rows
-        order = np.argsort(rows, axis=0, kind="stable").astype(np.int32)
+        order = np.argsort(rows, axis=0, kind="stable")
         cuts = np.unique(np.linspace(0, len(ids), SEGMENTS + 1).astype(int))
-        self.postings = [order[a:b, d] for d in range(rows.shape[1]) for a, b in zip(cuts, cuts[1:])]
+        segment = np.repeat(np.arange(len(cuts) - 1), np.diff(cuts))
+        self.segments = np.empty(rows.shape[::-1], np.int64)
+        np.put_along_axis(self.segments, order.T, segment[None, :], axis=1)
         ordered = np.take_along_axis(rows, order, axis=0)
-        self.low, self.high = ordered[cuts[:-1]].T, ordered[cuts[1:] - 1].T
+        self.low, self.high = ordered[cuts[:-1]].T.copy(), ordered[cuts[1:] - 1].T.copy()
 
     def search(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The best ``k`` vectors other than ``query_id`` and their exact scores; ties to smaller ids."""
@@ -55,26 +60,27 @@ class ImpactIndex:
         query = np.pad(query[:width], (0, self.rows.shape[1] - width))
         ends = np.stack((self.low * query[:, None], self.high * query[:, None]))
         least, most = ends.min(axis=0), ends.max(axis=0)
-        impact = least - least.min(axis=1, keepdims=True)
+        worst = least.min(axis=1, keepdims=True)
+        impact, base = least - worst, int(worst.sum())
         rounding = (most - least).max(axis=1).sum()
         order = np.argsort(-impact, axis=None, kind="stable")
-        ranked = -np.sort(-impact, axis=1)
-        dimension = order // impact.shape[1]
-        steps = impact.ravel()[order].tolist()
-
-        gained = np.zeros(len(self.ids), np.int64)
-        gained[self.ids == query_id] = np.iinfo(np.int64).min // 2
-        possible = np.flatnonzero(self.ids != query_id)
-        few, check, done = max(8 * k, len(self.ids) // 64), len(order) // 16 + 1, 0
-        while done < len(order) and len(possible) > few:
-            for place, step in zip(order[done : done + check].tolist(), steps[done : done + check]):
-                gained[self.postings[place]] += step
-            done += check
-            used = np.bincount(dimension[:done], minlength=len(ranked))
-            left = ranked[np.arange(len(ranked)), np.minimum(used, ranked.shape[1] - 1)][used < ranked.shape[1]].sum() + rounding
-            if len(gained) > k:
-                possible = np.flatnonzero(gained + left >= np.partition(gained, -k)[-k])
-                possible = possible[self.ids[possible] != query_id]
+
+        reached, waiting = np.zeros_like(impact), impact.copy()
+        possible, floor, done = np.flatnonzero(self.ids != query_id), np.iinfo(np.int64).min, 0
+        for share in ROUNDS:
+            if len(possible) <= max(k, len(self.ids) // FEW):
+                break
+            now = order[done : int(share * len(order))]
+            done += len(now)
+            reached.flat[now] = impact.flat[now]
+            waiting.flat[now] = 0
+            gained = np.zeros(len(self.ids), np.int64)
+            for gains, segment in zip(reached, self.segments):
+                gained += gains[segment]
+            gained = gained[possible]
+            leading = possible[np.argpartition(gained, -k)[-k:]]
+            floor = max(floor, int((self.rows[leading] @ query).min()) - base)
+            possible = possible[gained + waiting.max(axis=1).sum() + rounding >= floor]
         scores = self.rows[possible] @ query
         best = np.lexsort((self.ids[possible], -scores))[:k]
         return self.ids[possible[best]], scores[best]
