@@ -109,7 +109,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: floa
     words = sized.where("size > 0").groupBy("source", "doc_id").agg(F.sum("size").cast("double").alias("w"))
     groups = words.groupBy("source").agg(F.ceil(F.count("*") / GROUP).alias("groups"))
     known = targets.join(groups, targets.source.eqNullSafe(groups.source)).select(
-        targets.source, "groups", (F.col("target") / F.col("source_size")).alias("rate")
+        targets.source, "groups", F.try_divide("target", "source_size").alias("rate")
     )
     units = (
         words.join(known, words.source.eqNullSafe(known.source))
@@ -128,7 +128,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: floa
     extra = reduce(DataFrame.unionByName, decided).where("extra > 0")
 
     with_target = sized.join(targets, sized.source.eqNullSafe(targets.source)).select(sized["*"], "source_size", "target")
-    whole = F.floor(F.col("target") / F.col("source_size"))
+    whole = F.floor(F.try_divide("target", "source_size"))
     copies = F.when(F.col("size") == 0, 0).otherwise(whole + F.coalesce("extra", F.lit(0)))
     matched = (with_target.doc_id == extra.doc_id) & with_target.source.eqNullSafe(extra.source)
     return with_target.join(extra, matched, "left").select(with_target["*"], copies.cast("bigint").alias("copies"))
