@@ -27,12 +27,17 @@ VALID_TABLE = "valid_ratings"
 QUARANTINE_TABLE = "quarantined_ratings"
 
 
+def _fixed(report: DataFrame) -> DataFrame:
+    """The rows of a short report as they are now, whatever later happens to the tables."""
+    return report.sparkSession.createDataFrame(report.collect(), report.schema)
+
+
 def _row_counts(store: Store, tables: tuple[str, ...] | list[str], name_col: str = "table_name") -> DataFrame:
     parts = [
         store.read(t).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(t).alias(name_col), "row_count")
         for t in tables
     ]
-    return reduce(DataFrame.unionByName, parts)
+    return _fixed(reduce(DataFrame.unionByName, parts))
 
 
 def ingest_raw(store: Store, exports: Exports) -> DataFrame:
@@ -80,18 +85,20 @@ def build_clean(store: Store) -> DataFrame:
         )
         for raw, clean in zip(RAW_TABLES, CLEAN_TABLES)
     ]
-    return reduce(DataFrame.unionByName, parts)
+    return _fixed(reduce(DataFrame.unionByName, parts))
 
 
 def build_gold(store: Store, n: int = schemas.TOP_N, **als_params) -> DataFrame:
     """Train the served implicit model on all clean ratings and publish the top-n table.
 
     Writes ``gold_recommendations`` (data and schema replaced), one row per
-    user with a recommendation, and returns the written rows.
+    user with a recommendation, and returns the written rows.  Files hold
+    separate, sorted ranges of users, so a lookup reads one of them.
     """
     ratings = store.read("clean_ratings")
     recs = recommend_all(ratings, n, **als_params)
-    return store.replace(ranking.widen_recommendations(recs, n), GOLD_TABLE)
+    wide = ranking.widen_recommendations(recs, n)
+    return store.replace(wide.repartitionByRange("user_id").sortWithinPartitions("user_id"), GOLD_TABLE)
 
 
 def recommend_all(ratings: DataFrame, n: int = schemas.TOP_N, **als_params) -> DataFrame:

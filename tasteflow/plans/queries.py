@@ -32,7 +32,7 @@ def store_for(spark: SparkSession, folder: str, purpose: str = "") -> Store:
     ``purpose`` gives a job its own database next to the shared one, for a
     flow that must start from an empty store.
     """
-    norm = os.path.abspath(folder.rstrip("/"))
+    norm = folder.rstrip("/") if "://" in folder else os.path.abspath(folder.rstrip("/"))
     slug = re.sub(r"[^A-Za-z0-9]+", "_", os.path.basename(norm)).strip("_").lower() or "exports"
     digest = hashlib.sha1(f"{norm}|{purpose}".encode()).hexdigest()[:8]
     suffix = f"_{purpose}" if purpose else ""
@@ -75,7 +75,7 @@ def explode_genres(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_invalid_ratings(spark: SparkSession, folder: str) -> DataFrame:
-    return layers.quarantine_ratings(store_for(spark, folder), read_ratings(spark, folder), read_movie_lines(spark, folder))
+    return layers.quarantine_ratings(store_for(spark, folder, "quarantine"), read_ratings(spark, folder), read_movie_lines(spark, folder))
 
 
 # ---------------------------------------------------------------- parsing and raw layer
@@ -100,7 +100,7 @@ def quarantine_malformed_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_raw(spark: SparkSession, folder: str) -> DataFrame:
-    return layers.ingest_raw(store_for(spark, folder), Exports.load(spark, folder))
+    return layers.ingest_raw(store_for(spark, folder, "ingest"), Exports.load(spark, folder))
 
 
 def build_clean(spark: SparkSession, folder: str) -> DataFrame:

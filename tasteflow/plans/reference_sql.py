@@ -179,7 +179,7 @@ GENRE_AFFINITY = _with(_CLEAN, _MOVIES) + """
 totals AS (SELECT user_id, count(*) AS total FROM rated GROUP BY user_id),
 per_genre AS (
   SELECT r.user_id, g.genre, count(*) AS ratings
-  FROM rated r JOIN (SELECT item_id, unnest(genres_list) AS genre FROM movies) g ON r.item_id = g.item_id
+  FROM rated r JOIN (SELECT DISTINCT item_id, unnest(genres_list) AS genre FROM movies) g ON r.item_id = g.item_id
   GROUP BY r.user_id, g.genre
 )
 SELECT p.user_id, p.genre, p.ratings, p.ratings / t.total AS share FROM per_genre p JOIN totals t ON p.user_id = t.user_id"""

@@ -61,6 +61,11 @@ def _exists(spark: SparkSession, path: str) -> bool:
         raise
 
 
+def _run_only(batch: DataFrame) -> None:
+    """Run a micro-batch whose files exist already, since its state must still be committed."""
+    batch.write.format("noop").mode("overwrite").save()
+
+
 class CleanRatingsWriter:
     """``foreachBatch`` function writing each micro-batch's rows to ``<target>/batch=<id>``."""
 
@@ -73,6 +78,7 @@ class CleanRatingsWriter:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         folder = self.folder(batch_id)
         if _exists(batch.sparkSession, f"{folder}/_SUCCESS"):
+            _run_only(batch)
             return
         batch.select(*ROW_KEY, "rating_date").write.mode("overwrite").parquet(folder)
 
@@ -115,6 +121,7 @@ def _append_changes(changelog: str):
     def write(changes: DataFrame, batch_id: int) -> None:
         folder = f"{changelog.rstrip('/')}/batch_id={batch_id}"
         if _exists(changes.sparkSession, f"{folder}/_SUCCESS"):
+            _run_only(changes)
             return
         changes.write.mode("overwrite").parquet(folder)
 
