@@ -15,7 +15,7 @@ from tasteflow.config import fresh_state_dir
 from tasteflow.llm import decontamination, language_id, mixing, simhash, token_store
 from tasteflow.llm.common import read_table
 
-#: Small, as the workers of all stages share an executor's memory.
+#: Small and not kept between tasks, as the workers of all stages share an executor's memory.
 CACHE_WORDS = 50_000
 
 
@@ -42,7 +42,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write the mix to a token store and return each document's ids as stored."""
     store = fresh_state_dir(spark, "token-store")
-    token_store.write_tokens(docs, f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json", store, cache_words=CACHE_WORDS)
+    token_store.write_tokens(docs, f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json", store, cache_words=CACHE_WORDS, share_cache=False)
     return token_store.read_tokens(spark, store)
 
 
