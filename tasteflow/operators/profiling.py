@@ -140,14 +140,14 @@ def duplicate_report(ratings: DataFrame) -> DataFrame:
     pairs = distinct_rows.groupBy("user_id", "item_id").agg(
         F.sum("copies").alias("copies"),
         F.count(F.lit(1)).alias("rows"),
-        F.count_distinct(valid_star).alias("stars"),
+        (F.min(valid_star) != F.max(valid_star)).alias("conflicting"),
     )
     keyed = F.col("user_id").isNotNull() & F.col("item_id").isNotNull() & (F.col("rows") >= 2)
     return pairs.agg(
         F.coalesce(F.sum("copies"), F.lit(0)).cast("bigint").alias("total_rows"),
         F.coalesce(F.sum("copies") - F.sum("rows"), F.lit(0)).cast("bigint").alias("exact_repeat_rows"),
         F.count_if(keyed).cast("bigint").alias("pairs_rated_again"),
-        F.count_if(keyed & (F.col("stars") >= 2)).cast("bigint").alias("pairs_conflicting"),
+        F.count_if(keyed & F.col("conflicting")).cast("bigint").alias("pairs_conflicting"),
     )
 
 
@@ -186,24 +186,21 @@ def late_arrivals(export: DataFrame, block_rows: int = ARRIVAL_BLOCK_ROWS) -> Da
     The running maximum needs no global sort: arrival order is cut into blocks
     of ``block_rows`` rows, each block takes a running maximum over its own
     rows (one window partition per block), and the maximum of all earlier
-    blocks (one number per block, combined on the driver) is added.
+    blocks is added: of the file's own, then of the files before it.
     """
     scan = export.select(
         "ts",
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.row_index").alias("_row"),
     ).withColumn("_block", F.floor(F.col("_row") / F.lit(block_rows)).cast("bigint"))
-    blocks = sorted(
-        ((r["_file"], r["_block"]), r["m"])
-        for r in scan.groupBy("_file", "_block").agg(F.max("ts").alias("m")).collect()
-    )
-    earlier, best = [], None
-    for key, m in blocks:
-        earlier.append((key, best))
-        if m is not None:
-            best = m if best is None else max(best, m)
-    offsets = export.sparkSession.createDataFrame(
-        [(f, b, v) for (f, b), v in earlier], "_file string, _block bigint, _earlier bigint"
+    blocks = scan.groupBy("_file", "_block").agg(F.max("ts").alias("m"))
+    files = blocks.groupBy("_file").agg(F.max("m").alias("m"))
+    in_file = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    by_file = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        blocks.select("_file", "_block", F.max("m").over(in_file).alias("_here"))
+        .join(files.select("_file", F.max("m").over(by_file).alias("_before")), "_file")
+        .select("_file", "_block", F.greatest("_here", "_before").alias("_earlier"))
     )
     within = F.max("ts").over(
         Window.partitionBy("_file", "_block").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)

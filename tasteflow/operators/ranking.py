@@ -14,12 +14,14 @@ from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tasteflow.config import shuffle_partitions
 from tasteflow.operators.indexing import dense_index, item_codes, user_codes
 
 # Candidate ranks below this are joined to the global ranking by broadcast:
 # every user asks for the first few ranks, so those keys are the hottest, and
 # this many ranking rows is a fixed size bound whatever the data volume.
 BROADCAST_RANKS = 65536
+CANDIDATE_BLOCK = 1024
 
 
 def exclude_seen(candidates: DataFrame, seen: DataFrame, keys: tuple[str, str] = ("user_id", "item_id")) -> DataFrame:
@@ -76,7 +78,9 @@ def popular_unseen(ratings: DataFrame, n: int = 5) -> DataFrame:
     ``score`` is the item's number of rating rows.  Items are placed in one
     global order (score descending, id ascending) by a distributed dense
     index; each user then takes the first ``n + seen`` positions of that
-    order as candidates.
+    order as candidates.  They are laid out in blocks of ``CANDIDATE_BLOCK``
+    positions that are dealt over the tasks, so no task holds the whole list
+    of a user who has rated most of the catalogue.
     """
     scores = ratings.groupBy("item_id").agg(F.count(F.lit(1)).cast("double").alias("score"))
     ranking = dense_index(scores, [F.desc("score"), F.asc("item_id")], "position")
@@ -86,7 +90,10 @@ def popular_unseen(ratings: DataFrame, n: int = 5) -> DataFrame:
     candidates = (
         seen.groupBy("user_id")
         .agg(F.count(F.lit(1)).alias("seen"))
-        .select("user_id", F.explode(F.sequence(F.lit(0).cast("bigint"), (depth - 1).cast("bigint"))).alias("position"))
+        .select("user_id", depth.cast("bigint").alias("depth"))
+        .select("user_id", "depth", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("depth") - 1, F.lit(CANDIDATE_BLOCK).cast("bigint"))).alias("first"))
+        .repartition(shuffle_partitions(ratings.sparkSession), "user_id", "first")
+        .select("user_id", F.explode(F.sequence("first", F.least(F.col("first") + CANDIDATE_BLOCK, "depth") - 1)).alias("position"))
     )
     ranked = _join_ranks(candidates, ranking.select("position", "item_id", "score"), "position")
     return top_n_per_user(exclude_seen(ranked.select("user_id", "item_id", "score"), seen), n)

@@ -76,19 +76,37 @@ def system_summary(gold: DataFrame, metrics: DataFrame | None = None, model: str
     )
 
 
-def most_recommended(gold: DataFrame, items: DataFrame, k: int = 10) -> DataFrame:
-    """Items most often ranked first: ``title, times_recommended``.
+def _most_first() -> list[F.Column]:
+    return [F.desc("times_recommended"), F.asc("item_1"), F.asc("title")]
+
+
+def _first_picks(gold: DataFrame, items: DataFrame, k: int) -> DataFrame:
+    """The k titles most often ranked first: ``item_1, title, times_recommended``.
 
     Counts per first pick before the join, so only one row per distinct pick
-    meets the catalogue; a title can appear twice when its id has two rows.
+    meets the catalogue.
     """
     counts = gold.where(F.col("item_1").isNotNull()).groupBy("item_1").agg(F.count(F.lit(1)).alias("times_recommended"))
-    return (
-        attach_titles(counts, items.select("item_id", "title"), "item_1")
-        .orderBy(F.desc("times_recommended"), F.asc("item_1"), F.asc("title"))
-        .limit(k)
-        .select("title", "times_recommended")
-    )
+    return attach_titles(counts, items.select("item_id", "title"), "item_1").orderBy(*_most_first()).limit(k)
+
+
+def most_recommended(gold: DataFrame, items: DataFrame, k: int = 10) -> DataFrame:
+    """Items most often ranked first: ``title, times_recommended``.
+
+    A title can appear twice when its id has two catalogue rows.
+    """
+    return _first_picks(gold, items, k).select("title", "times_recommended")
+
+
+def lookup_rows(recs: DataFrame, movies: DataFrame) -> DataFrame:
+    """Every pick with ``title`` and ``genres`` of its item's current catalogue entry.
+
+    ``movies`` are parsed catalogue rows; the current entry is the last one in
+    the file that has both fields.  Picks without an entry stay, with nulls.
+    """
+    entry = F.max_by(F.struct("title", "genres"), "line_no").alias("entry")
+    current = movies.where("title IS NOT NULL AND genres IS NOT NULL").groupBy("item_id").agg(entry)
+    return recs.join(current, "item_id", "left").select("user_id", "rank", "item_id", "score", "entry.title", "entry.genres")
 
 
 def recommendation_coverage(recs: DataFrame, items: DataFrame) -> DataFrame:
@@ -145,10 +163,10 @@ def dashboard(
             )
         ),
     )
-    popular = most_recommended(gold, items, k)
+    popular = _first_picks(gold, items, k)
     popular_rows = popular.select(
         F.lit("most_recommended").alias("section"),
-        F.row_number().over(Window.orderBy(F.desc("times_recommended"), "title")).alias("position"),
+        F.row_number().over(Window.orderBy(*_most_first())).alias("position"),
         F.col("title").alias("label"),
         F.col("times_recommended").cast("double").alias("value"),
     )

@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tasteflow import schemas
-from tasteflow.operators import cleaning, evaluation, models, ranking
+from tasteflow.config import state_root
+from tasteflow.operators import cleaning, evaluation, models, ranking, serving
 from tasteflow.operators.indexing import encode_ids, interaction_matrix
 from tasteflow.sources.exports import Exports
-from tasteflow.sources.lines import parse_movie_lines, parse_user_lines
+from tasteflow.sources.lines import LATIN_1, malformed_lines, parse_movie_lines, parse_user_lines
 from tasteflow.sources.tables import METRICS_TABLE, Store
 
 RAW_TABLES = ("raw_ratings", "raw_movies", "raw_users")
@@ -25,6 +26,9 @@ CLEAN_TABLES = ("clean_ratings", "clean_movies", "clean_users")
 GOLD_TABLE = "gold_recommendations"
 VALID_TABLE = "valid_ratings"
 QUARANTINE_TABLE = "quarantined_ratings"
+MALFORMED_TABLE = "malformed_lines"
+LOOKUP_TABLE = "recommendation_lookup"
+HIT_RATE_TABLE = "hit_rates"
 
 
 def _fixed(report: DataFrame) -> DataFrame:
@@ -136,3 +140,44 @@ def refresh_all(store: Store, exports: Exports, n: int = schemas.TOP_N, **als_pa
     build_gold(store, n, **als_params)
     baseline_rmse(store)
     return _row_counts(store, list(RAW_TABLES + CLEAN_TABLES) + [GOLD_TABLE, METRICS_TABLE])
+
+
+def malformed_export_lines(exports: Exports) -> DataFrame:
+    """Catalogue and profile lines that cannot form a row: ``source, line_no, reason, line``."""
+    movies = malformed_lines(exports.movie_lines, "movie_lines", 3, encoding=LATIN_1)
+    return movies.unionByName(malformed_lines(exports.user_lines, "user_lines", 5))
+
+
+def refresh_delivery(store: Store, exports: Exports, n: int = schemas.TOP_N, **als_params) -> DataFrame:
+    """Everything :func:`refresh_all` does, and a table of the lines that could not be read."""
+    store.write(malformed_export_lines(exports), MALFORMED_TABLE)
+    report = refresh_all(store, exports, n, **als_params)
+    return report.unionByName(_row_counts(store, [MALFORMED_TABLE]))
+
+
+def publish_lookup(store: Store, recs: DataFrame, movies: DataFrame) -> DataFrame:
+    """Write every user's picks with titles and genres as the dashboard's table; returns it.
+
+    Files hold separate, sorted ranges of users, so a lookup of one user skips
+    all others.
+    """
+    state_root(store.spark)
+    rows = serving.lookup_rows(recs, movies).checkpoint()
+    return store.replace(rows.repartitionByRange("user_id").sortWithinPartitions("user_id", "rank"), LOOKUP_TABLE)
+
+
+def evaluate_served_model(store: Store, ratings: DataFrame, n: int = schemas.TOP_N, **als_params) -> DataFrame:
+    """Held-out hits of the served model's lists beside those of plain popularity.
+
+    Both see only the training rows.  The two hit rates are stored in
+    ``hit_rates`` under their labels, replacing earlier ones.
+    """
+    split = evaluation.split_ratings(ratings)
+    train = evaluation.train_rows(split)
+    report = _fixed(evaluation.hit_report(split, ranking.popular_unseen(train, n), recommend_all(train, n, **als_params)))
+    labelled = F.array(
+        F.struct(F.lit("popularity").alias("model"), F.col("popular_hit_rate").alias("hit_rate")),
+        F.struct(F.lit("implicit_als").alias("model"), F.col("model_hit_rate").alias("hit_rate")),
+    )
+    store.write(report.select(F.inline(labelled)), HIT_RATE_TABLE)
+    return report

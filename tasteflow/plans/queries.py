@@ -94,9 +94,7 @@ def parse_user_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_malformed_lines(spark: SparkSession, folder: str) -> DataFrame:
-    movies = lines.malformed_lines(read_movie_lines(spark, folder), "movie_lines", 3, encoding=lines.LATIN_1)
-    users = lines.malformed_lines(read_user_lines(spark, folder), "user_lines", 5)
-    return movies.unionByName(users)
+    return layers.malformed_export_lines(Exports.load(spark, folder))
 
 
 def ingest_raw(spark: SparkSession, folder: str) -> DataFrame:
@@ -271,19 +269,17 @@ def fit_explicit_als(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def explicit_als_rmse(spark: SparkSession, folder: str) -> DataFrame:
-    predictions = fit_explicit_als(spark, folder).checkpoint(eager=True)
-    row = predictions.agg(F.count(F.lit(1)).alias("test_rows")).select(
-        "test_rows", evaluation.rmse(predictions).scalar().alias("rmse")
-    )
+    error = F.col("rating") - F.col("prediction")
+    row = fit_explicit_als(spark, folder).agg(F.count(F.lit(1)).alias("test_rows"), F.sqrt(F.avg(error * error)).alias("rmse"))
     stored = store_for(spark, folder).store_metric("explicit_als", row)
     return stored.select("model", F.col("test_rows").alias("test_rows_scored"), "rmse")
 
 
 def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
-    """Score the baseline and the explicit model, then compare the stored errors."""
-    baseline_rmse(spark, folder)
-    explicit_als_rmse(spark, folder)
-    return evaluation.model_comparison(store_for(spark, folder).metrics())
+    """Errors of the baseline and the explicit model on the test rows that the model can score."""
+    train = evaluation.train_rows(split_ratings(spark, folder))
+    errors = evaluation.errors_on_scored_rows(fit_explicit_als(spark, folder), train, "explicit_als")
+    return evaluation.model_comparison(errors.checkpoint())
 
 
 # ---------------------------------------------------------------- models and recommendations
@@ -301,6 +297,7 @@ def fit_implicit_als(spark: SparkSession, folder: str) -> DataFrame:
     """The served model's factors: ``kind, id, features`` for every user and item."""
     ratings = clean_ratings(spark, folder)
     codes = indexing.encode_ids(ratings)
+    models.check_dense_ids(codes)
     model = models.fit_implicit_als(indexing.interaction_matrix(ratings, codes))
     factors = models.FactorModel(model, codes)
     users = factors.user_factors().select(F.lit("user").alias("kind"), F.col("user_id").alias("id"), "features")
@@ -323,6 +320,10 @@ def refresh_all(spark: SparkSession, folder: str) -> DataFrame:
     return layers.refresh_all(store_for(spark, folder, "refresh"), Exports.load(spark, folder))
 
 
+def evaluate_served_model(spark: SparkSession, folder: str) -> DataFrame:
+    return layers.evaluate_served_model(store_for(spark, folder, "evaluation"), clean_ratings(spark, folder))
+
+
 # ---------------------------------------------------------------- serving over the popularity lists
 
 
@@ -334,6 +335,10 @@ def popular_unseen_wide(spark: SparkSession, folder: str) -> DataFrame:
     return ranking.widen_recommendations(popular_unseen_top5(spark, folder), schemas.TOP_N)
 
 
+def publish_lookup_table(spark: SparkSession, folder: str) -> DataFrame:
+    return layers.publish_lookup(store_for(spark, folder, "lookup"), popular_unseen_top5(spark, folder), parse_movie_lines(spark, folder))
+
+
 def user_recommendation(spark: SparkSession, folder: str) -> DataFrame:
     return serving.user_recommendation(popular_unseen_wide(spark, folder), clean_movies(spark, folder), LOOKUP_USER)
 

@@ -9,9 +9,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from tasteflow import schemas
 from tasteflow.sources.files import read_delimited
@@ -48,21 +47,19 @@ class Exports:
         ratings_path: str,
         movies_path: str,
         users_path: str,
-        movies_encoding: str = "ISO-8859-1",
+        line_end: str = "\n",
     ) -> "Exports":
         """The exports as shipped: three headerless ``::`` text files.
 
         Ratings are read with their declared schema; the catalogue and profile
         files are read as whole lines (their fields are parsed later, with the
-        same rules as the line tables).  Catalogue lines are re-encoded to
-        their original bytes so Latin-1 text survives.  ``line_no`` increases
-        in file order but is not contiguous across file splits; the text reader
-        skips empty and whitespace-only lines.
+        same rules as the line tables).  Catalogue lines keep their original
+        bytes, so Latin-1 text survives.  ``line_no`` is the line's position in
+        its file, from 1, and blank lines count.
         """
         ratings = read_delimited(spark, ratings_path, [f.name for f in schemas.RATINGS.fields], schema=schemas.RATINGS)
-        movie_text = _whole_lines(spark, movies_path, movies_encoding)
-        movie_lines = movie_text.select("line_no", F.encode("line", movies_encoding).alias("line"))
-        return cls(ratings, movie_lines, _whole_lines(spark, users_path, "UTF-8"))
+        user_lines = _whole_lines(spark, users_path, line_end).withColumn("line", F.col("line").cast("string"))
+        return cls(ratings, _whole_lines(spark, movies_path, line_end), user_lines)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Exports":
@@ -73,22 +70,19 @@ class Exports:
         )
 
 
-def _whole_lines(spark: SparkSession, path: str, encoding: str) -> DataFrame:
-    """Every physical line of a text file, blank lines included, with its position."""
-    one_field = StructType([StructField("line", StringType(), True)])
-    lines = (
-        spark.read.schema(one_field)
-        .option("sep", "\u0000")
-        .option("quote", "")
-        .option("escape", "")
-        .option("encoding", encoding)
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .option("nullValue", "\u0000")
-        .option("emptyValue", "")
-        .csv(path)
-    )
-    return lines.select(
-        (F.monotonically_increasing_id() + 1).alias("line_no"),
-        F.coalesce(F.col("line"), F.lit("")).alias("line"),
+def _whole_lines(spark: SparkSession, path: str, line_end: str) -> DataFrame:
+    """Every line of a text file as its bytes, blank ones included, with its position from 1.
+
+    Lines are numbered within the blocks that tasks read; the blocks' line
+    counts, one row per block, give where each begins.
+    """
+    lines = spark.read.option("lineSep", line_end).text(path).select(
+        F.col("value").cast("binary").alias("line"),
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_id"),
     )
+    blocks = lines.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("_lines"), F.min("_id").alias("_first"))
+    earlier = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = blocks.select("_file", "_block", (F.coalesce(F.sum("_lines").over(earlier), F.lit(0)) - F.col("_first")).alias("_shift"))
+    return lines.join(F.broadcast(starts), ["_file", "_block"]).select((F.col("_id") + F.col("_shift") + 1).alias("line_no"), "line")

@@ -152,6 +152,26 @@ def test_exports_from_text_files(spark, scratch_dir):
     titles = sorted(r.title for r in lines.parse_movie_lines(e.movie_lines).collect())
     assert titles == ['"Q" film, The (2000)', "Café (1999)"]
     assert lines.parse_user_lines(e.user_lines).collect()[0].zip_code == "02460"
+    assert [(r.line_no, r.reason) for r in lines.malformed_lines(e.movie_lines, "movie_lines", 3, encoding=lines.LATIN_1).collect()] == [(2, "blank")]
+
+
+def test_text_lines_are_numbered_over_read_blocks_and_files(spark, scratch_dir):
+    from tasteflow.sources.exports import _whole_lines
+
+    written = [f"{n}::{'x' * (n % 90)}" if n % 7 else "" for n in range(1, 3001)]
+    for part in range(3):
+        with open(f"{scratch_dir}/part-{part}.txt", "w") as fh:
+            fh.write("".join(f"{line}\n" for line in written[part * 1000 : part * 1000 + 1000]))
+    sizes = {"spark.sql.files.maxPartitionBytes": "7000", "spark.sql.files.openCostInBytes": "100"}
+    before = {name: spark.conf.get(name) for name in sizes}
+    try:
+        for name, size in sizes.items():
+            spark.conf.set(name, size)
+        rows = _whole_lines(spark, f"{scratch_dir}/part-*.txt", "\n").collect()
+    finally:
+        for name, size in before.items():
+            spark.conf.set(name, size)
+    assert sorted((r.line_no, bytes(r.line).decode()) for r in rows) == list(enumerate(written, 1))
 
 
 def test_rating_date_in_another_zone(spark):
