@@ -8,7 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tasteflow.config import fresh_state_dir
-from tasteflow.llm import decontamination, language_id, line_dedup, mixing, personal_data, quality, simhash, token_counts, token_store, topk_search
+from tasteflow.llm import (
+    decontamination,
+    html_text,
+    language_id,
+    line_dedup,
+    mixing,
+    personal_data,
+    quality,
+    simhash,
+    token_counts,
+    token_store,
+    topk_search,
+    whitening,
+)
 from tasteflow.llm.common import read_table
 
 
@@ -91,3 +104,14 @@ def count_document_tokens(spark: SparkSession, folder: str, tokenizer_folder: st
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint")
     counted = docs.select("doc_id", size.alias("n_bytes"), token_counts.count_tokens(spark, F.col("text"), model).alias("n_tokens"))
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def whiten_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """All vectors on the four leading principal components, scaled to variance 1."""
+    return whitening.whiten(read_table(spark, folder, "embeddings"))
+
+
+def extract_page_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page and its length."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url", html_text.extract_text(F.col("html")).alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("bigint"))
