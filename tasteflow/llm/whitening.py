@@ -11,6 +11,7 @@ afterwards that none of its eigenvalues was missed.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -104,19 +105,27 @@ def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
     return vectors.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
 
 
-def _total(rows: DataFrame, width: int, summed: Callable[[np.ndarray], np.ndarray], kind: str) -> np.ndarray:
-    """Sum of ``summed`` (an array per batch of ``x``) over all rows, added up on the executors."""
+def _adder(width: int, summed: Callable[[np.ndarray], np.ndarray]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Adds up ``summed`` over the batches of ``x`` in a partition and returns it as one row."""
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = None
-        for batch in batches:
+        for batch in filter(len, batches):
             found = summed(_matrix(batch.column("x"), width)).ravel()
             total = found if total is None else total + found
         if total is not None:
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], names=["cell", "value"])
+            yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays([0, len(total)], total)], names=["x"])
+
+    return add
+
 
-    cells = rows.select("x").mapInArrow(add, f"cell bigint, value {kind}").groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
-    return cells.column("value").to_numpy()[np.argsort(cells.column("cell").to_numpy())]
+def _total(rows: DataFrame, width: int, summed: Callable[[np.ndarray], np.ndarray], size: int, kind: str) -> np.ndarray:
+    """Sum of ``summed`` (``size`` numbers per batch of ``x``) over all rows; only the result reaches the driver."""
+    schema = f"x array<{kind}>"
+    partial = rows.select("x").mapInArrow(_adder(width, summed), schema)
+    for parts in (math.isqrt(rows.rdd.getNumPartitions()), 1):
+        partial = partial.repartition(parts).mapInArrow(_adder(size, lambda x: x.sum(axis=0)), schema)
+    return _matrix(partial.toArrow().column("x").combine_chunks(), size)[0]
 
 
 def whiten(vectors: DataFrame, components: int = 4, scale: int = SCALE) -> DataFrame:
@@ -145,13 +154,13 @@ def whiten(vectors: DataFrame, components: int = 4, scale: int = SCALE) -> DataF
 
     fit = cut_lineage(padded.select("x").distinct())
     n = fit.count()
-    sums = _total(fit, width, lambda x: x.sum(axis=0), "bigint")
+    sums = _total(fit, width, lambda x: x.sum(axis=0), width, "bigint")
     mean = sums / n
 
     def products(x: np.ndarray) -> np.ndarray:
         return (x - mean).T @ (x - mean)
 
-    covariance = _total(fit, width, products, "double").reshape(width, width) / n
+    covariance = _total(fit, width, products, width**2, "double").reshape(width, width) / n
     variance, axes = leading_components((covariance + covariance.T) / 2, components)
     real = variance > 1e-12 * np.trace(covariance)
     weights = np.where(real, axes / np.sqrt(np.where(real, variance, 1)), 0)
@@ -161,7 +170,7 @@ def whiten(vectors: DataFrame, components: int = 4, scale: int = SCALE) -> DataF
         return projected.T @ projected
 
     identity = np.diag(real.astype(float))
-    error = float(np.abs(_total(fit, width, whitened_products, "double").reshape(identity.shape) / n - identity).max())
+    error = float(np.abs(_total(fit, width, whitened_products, identity.size, "double").reshape(identity.shape) / n - identity).max())
     explained = (variance / (np.trace(covariance) or 1)).tolist()
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
