@@ -153,5 +153,9 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, ra
     All columns stay.  Of rows that repeat that id, one stays.
     """
     groups = near_duplicate_groups(docs, shingle_words, radius)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    rows = cut_lineage(groups.where("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("rows")))
+    once = docs.join(rows.where("rows = 1").hint("shuffle_hash"), "doc_id", "left_semi")
+    if not rows.where("rows > 1").isEmpty():
+        again = docs.join(rows.where("rows > 1").hint("shuffle_hash"), "doc_id", "left_semi")
+        once = once.unionByName(again.dropDuplicates(["doc_id"]))
+    return once.select(docs.columns)

@@ -37,7 +37,6 @@ SEGMENT = (
     "part int, first_token bigint, n_tokens bigint, doc_ids array<bigint>, doc_starts array<bigint>, "
     "levels array<binary>, marks array<binary>, ranks array<binary>"
 )
-_SPACE_AT_END = re.compile(r"^[^\S\x1c-\x1f]|[^\S\x1c-\x1f]$")
 
 
 def pack_ids(ids: np.ndarray) -> tuple[list[bytes], list[bytes], list[bytes]]:
@@ -85,7 +84,7 @@ class WordEncoder:
     character between two visible ones, so the ids of such a text are those of
     its space-separated words in turn.  Texts where that does not hold (double
     spaces, special tokens) and tokenizers of another kind get whole texts
-    encoded.  The cache of words has a fixed number of entries; when full, it keeps
+    encoded.  The cache of words is cut back when it exceeds its size; it keeps
     the words met first, which are the common ones.
     """
 
@@ -94,9 +93,11 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         parts = json.loads(definition)
         split = parts["pre_tokenizer"] or {}
-        self.by_word = not parts["normalizer"] and split.get("type") == "ByteLevel" and split["use_regex"] and not split["add_prefix_space"]
-        self.special = re.compile("|".join(re.escape(t["content"]) for t in parts["added_tokens"]) or "(?!)")
-        self.words: dict[str, bytes] = {}
+        special = [token["content"] for token in parts["added_tokens"]]
+        whole_words = not any(" " in content for content in special)
+        self.by_word = whole_words and not parts["normalizer"] and split.get("type") == "ByteLevel" and split["use_regex"] and not split["add_prefix_space"]
+        self.irregular = re.compile("|".join([r"^(?:[^\S\x1c-\x1f]|\Z)|[^\S\x1c-\x1f]\Z", *map(re.escape, special)]))
+        self.words: dict[str, bytes | None] = {}
         self.cache_words = cache_words
         vocabulary = self.tokenizer.get_vocab()
         self.sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
@@ -105,31 +106,32 @@ class WordEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
         if not self.by_word:
-            return [self._whole(text) for text in texts]
+            return self._whole(texts)
+        if len(self.words) > self.cache_words:
+            self.words = dict(islice(self.words.items(), self.cache_words // 2))
         split = [text.split(" ") for text in texts]
-        found = [list(map(self.words.get, words)) for words in split]
-        new = {word for words, ids in zip(split, found) for word, known in zip(words, ids) if known is None}
-        self._learn([w for w in new if w and not _SPACE_AT_END.search(w) and not self.special.search(w)])
-        return [self._joined(*row) for row in zip(texts, split, found)]
-
-    def _whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
-
-    def _joined(self, text: str, words: list[str], found: list[bytes | None]) -> bytes:
-        for at in [i for i, ids in enumerate(found) if ids is None]:
-            found[at] = self.words.get(words[at])
-        if None in found or self.special.search(text):
-            return self._whole(text)
-        found[0] = self._whole(words[0])
-        return b"".join(found)
-
-    def _learn(self, words: list[str]) -> None:
-        """Encode ``words``, each as it is after a space, many in one text."""
-        if len(self.words) + len(words) > self.cache_words:
-            self.words = dict(islice(self.words.items(), self.cache_words // 4))
-        for at in range(0, len(words), 1000):
-            some = words[at : at + 1000]
-            raw = self._whole(" " + " ".join(some))
+        self._learn(set().union(*split).difference(self.words))
+        encoded = []
+        for text, words, first in zip(texts, split, self._whole([words[0] for words in split])):
+            ids = list(map(self.words.get, words))
+            if None in ids:
+                encoded += self._whole([text])
+            else:
+                ids[0] = first
+                encoded.append(b"".join(ids))
+        return encoded
+
+    def _whole(self, texts: list[str]) -> list[bytes]:
+        return [np.array(found.ids, "<u4").tobytes() for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: set[str]) -> None:
+        """Encode ``words``, each as it is after a space, many in one text; irregular ones have no ids of their own."""
+        odd = set(filter(self.irregular.search, words))
+        self.words.update(dict.fromkeys(odd))
+        regular = list(words - odd)
+        for at in range(0, len(regular), 1000):
+            some = regular[at : at + 1000]
+            raw = self._whole([" " + " ".join(some)])[0]
             ends = np.cumsum(self.sizes[np.frombuffer(raw, "<u4")])
             cuts = 4 * np.searchsorted(ends, np.cumsum([len(w.encode()) + 1 for w in some])) + 4
             begin = 0
