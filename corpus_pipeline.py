@@ -18,6 +18,9 @@ from tasteflow.llm.common import read_table
 #: Small and not kept between tasks, as the workers of all stages share an executor's memory.
 CACHE_WORDS = 50_000
 
+#: Writers hold a whole row group of texts in memory.
+ROW_GROUP_BYTES = 16 << 20
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents written in a language that the corpus lets tell."""
@@ -60,6 +63,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs, folder = read_table(spark, sf_dir, "documents"), fresh_state_dir(spark, "corpus")
     for number, (_, stage) in enumerate(STAGES):
         path = f"{folder}/stage-{number}"
-        stage(spark, docs, sf_dir).write.parquet(path)
+        stage(spark, docs, sf_dir).write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
         docs = spark.read.parquet(path)
     return docs
