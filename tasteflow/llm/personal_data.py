@@ -4,10 +4,10 @@ The patterns find e-mail addresses, IP addresses, card numbers and phone numbers
 in their usual form.  A bidirectional LSTM with CRF transitions, trained from
 labelled spans, adds the same kinds of data in forms that the patterns miss, such
 as an address with spaces around its signs or a phone number without a country
-code.  It reads overlapping windows; where windows overlap, their scores are
+code, and secrets such as access tokens.  It reads overlapping windows; where windows overlap, their scores are
 averaged, and the tags of the whole joined stretch are decoded at once.
 
-All four kinds hold a digit or an @.  Windows without either cannot hold a span
+All kinds hold a digit or an @.  Windows without either cannot hold a span
 and are not read.  A tagged span counts only if it is a valid value of its kind once
 its separators are removed, and touches no span of the patterns.
 """
@@ -15,6 +15,7 @@ its separators are removed, and touches no span of the patterns.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -26,12 +27,13 @@ from pyspark.sql import functions as F
 from tasteflow.llm.common import code_points, each_text, text_blocks
 from tasteflow.llm.tagger import best_tags, tag_scores, train_tagger
 
-KINDS = ("email", "ip", "card", "phone")
+PATTERN_KINDS = ("email", "ip", "card", "phone")
+KINDS = (*PATTERN_KINDS, "secret")
 WINDOW = 64
 STRIDE = WINDOW // 2
 HIDDEN = 16
-TRAINING_TEXTS = 4000
-TRAINING_STEPS = 400
+TRAINING_TEXTS = 2500
+TRAINING_STEPS = 260
 STRETCH = 4096
 SPAN_ROWS = "array<struct<kind:string,start:bigint,end:bigint,base:boolean>>"
 
@@ -42,6 +44,8 @@ _IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _LOCAL_PHONE = re.compile(r"\(?[0-9]{2,4}\)?(?:[ ./-]{1,2}[0-9]{2,4}){2,4}")
+_SECRET = re.compile(r"(?=(?:[A-Za-z+/_=-]*[0-9]){4})(?=(?:[0-9+/_=-]*[A-Za-z]){4})[A-Za-z0-9+/_=-]{16,256}")
+_SECRET_SIGNS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-")
 _CHARACTERS = ("0123456789", "@", ".", "-", "+", "(", ")", " ", "\n\t\r", "/", ":", ",", "_%", "=\"'$#")
 _OTHER, _LETTER, _CAPITAL = len(_CHARACTERS) + 1, len(_CHARACTERS) + 2, len(_CHARACTERS) + 3
 
@@ -57,7 +61,8 @@ def _digits(text: str) -> str:
 
 
 def _is_ip(text: str) -> bool:
-    return all(len(part.lstrip("0")) < 4 and int(part) < 256 for part in text.split("."))
+    parts = [part.lstrip("0") or "0" for part in text.split(".")]
+    return all(len(part) < 4 and int(part) < 256 for part in parts)
 
 
 def _is_card(text: str) -> bool:
@@ -78,10 +83,11 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     """
     spans, free = [], 0
     for host in _HOST.finditer(text) if "@" in text else ():
-        before = text[free : host.start()]
-        name = len(before) - len(before.rstrip(_ADDRESS_SIGNS))
-        if name:
-            spans.append((host.start() - name, 0, host.end()))
+        start = host.start()
+        while start > free and text[start - 1] in _ADDRESS_SIGNS:
+            start -= 1
+        if start < host.start():
+            spans.append((start, 0, host.end()))
             free = host.end()
     for kind, pattern, valid in ((1, _IP, _is_ip), (2, _CARD, _is_card), (3, _PHONE, _is_phone)):
         spans += [(m.start(), kind, m.end()) for m in pattern.finditer(text) if valid(m.group())]
@@ -95,14 +101,16 @@ def _is_loose_form(kind: int, text: str) -> bool:
     if kind == 1:
         joined = text.replace(" ", "")
         return bool(_IP.fullmatch(joined)) and _is_ip(joined)
+    if kind == 4:
+        return bool(_SECRET.fullmatch(text))
     return _is_card(text) if kind == 2 else bool(_LOCAL_PHONE.fullmatch(text)) and _is_phone(text)
 
 
-def _labelled_texts(count: int) -> tuple[list[str], list[tuple[int, int, int]]]:
-    """Made-up training texts, each with at most one labelled span (start, kind, end).
+def _labelled_texts(count: int) -> list[list[tuple[str, int]]]:
+    """Made-up training texts as pieces with their kind; -1 is ordinary text.
 
-    The spans show every kind in usual and loose forms.  Dates, prices, versions,
-    long numbers and keys appear as ordinary text.
+    The data shows every kind in usual and loose forms, several to a text.  Dates, prices,
+    versions, long numbers and plain settings appear as ordinary text.
     """
     random = np.random.default_rng(4)
 
@@ -117,28 +125,37 @@ def _labelled_texts(count: int) -> tuple[list[str], list[tuple[int, int, int]]]:
         body = digits(15)
         return next(body + c for c in "0123456789" if luhn(body + c))
 
-    texts, spans = [], []
-    for _ in range(count):
-        kind, gap = int(random.integers(0, 6)), str(random.choice(["", " "]))
+    def data(kind: int) -> str:
+        gap, between = str(random.choice(["", " "])), str(random.choice([" ", "-", ".", "/"]))
         if kind == 0:
-            data = f"{word(2)}{random.choice(['', '.', '_'])}{word(1, 5)}{gap}@{gap}{word(2)}{gap}.{gap}{random.choice(['com', 'org', 'net', 'de'])}"
-        elif kind == 1:
-            data = f"{gap}.{gap}".join(str(n) for n in random.integers(0, 256, 4))
-        elif kind == 2:
-            number, between = card(), str(random.choice(["", " ", "-", ".", "/"]))
-            data = between.join(number[i : i + 4] for i in range(0, 16, 4))
-        elif kind == 3:
-            area, between = digits(3), str(random.choice([" ", "-", ".", "/"]))
-            data = random.choice([f"+1 ({area}) {digits(3)}-{digits(4)}", f"({area}) {digits(3)}-{digits(4)}", between.join((area, digits(3), digits(4)))])
-        elif kind == 4:
-            data = random.choice([f"20{digits(2)}-{digits(2)}-{digits(2)}", f"${digits(2)}.{digits(2)}", f"{digits(1)}.{digits(1)}.{digits(1)}", digits(random.integers(1, 14)), f"key={word()}{digits(6)}{word()}"])
-        else:
-            data = word()
-        before = " ".join(word() for _ in range(random.integers(0, 6)))
-        start = len(before) + 1
-        texts.append(f"{before} {data}{random.choice([' ', ', ', '. ', chr(10)])}{' '.join(word() for _ in range(12))}"[:WINDOW])
-        spans.append((start, kind if kind < 4 else -1, min(start + len(data), WINDOW)))
-    return texts, spans
+            return f"{word(2)}{random.choice(['', '.', '_'])}{word(1, 5)}{gap}@{gap}{word(2)}{gap}.{gap}{random.choice(['com', 'org', 'net', 'de'])}"
+        if kind == 1:
+            return f"{gap}.{gap}".join(str(n) for n in random.integers(0, 256, 4))
+        if kind == 2:
+            number, between = card(), str(random.choice(["", between]))
+            return between.join(number[i : i + 4] for i in range(0, 16, 4))
+        if kind == 3:
+            area, rest = digits(3), f"{digits(3)}-{digits(4)}"
+            return str(random.choice([f"+1 ({area}) {rest}", f"({area}) {rest}", between.join((area, digits(3), digits(4)))]))
+        signs = str(random.choice(["0123456789abcdef", "0123456789ABCDEF", "ABCDEFGHIJabcdefghijklmnopqrstuvwxyz0123456789"]))
+        return "".join(random.choice(list(signs), random.integers(20, 48)))
+
+    def plain() -> str:
+        numbers = [f"20{digits(2)}-{digits(2)}-{digits(2)}", f"${digits(2)}.{digits(2)}", f"{digits(1)}.{digits(1)}.{digits(1)}", digits(random.integers(1, 14)), f"{word()} = {digits(3)}", f"@{word()}"]
+        return str(random.choice(numbers))
+
+    texts = []
+    for _ in range(count):
+        pieces, length, most = [], 0, random.integers(1, 2 * WINDOW)
+        while length < most:
+            kind = int(random.integers(-5, len(KINDS)))
+            opening = f"{random.choice(['token', 'key', 'secret', 'password', word()])}{random.choice([' = ', '=', ': '])}" if kind == 4 else ""
+            quote = str(random.choice(["", '"', "'"])) if kind == 4 else ""
+            value = data(kind) if kind >= 0 else plain() if kind == -1 else word()
+            pieces += [(opening + quote, -1), (value, max(kind, -1)), (quote + str(random.choice([" ", " ", ", ", ". ", "\n", " - "])), -1)]
+            length = sum(len(text) for text, _ in pieces)
+        texts.append(pieces)
+    return texts
 
 
 def _character_codes() -> np.ndarray:
@@ -155,14 +172,15 @@ def _character_codes() -> np.ndarray:
 @lru_cache(maxsize=1)
 def trained_tagger() -> dict[str, np.ndarray]:
     """The tagger's weights: tag 0 is ordinary text, 2k + 1 begins kind k and 2k + 2 continues it."""
-    texts, spans = _labelled_texts(TRAINING_TEXTS)
-    known = _character_codes()
+    texts, known, random = _labelled_texts(TRAINING_TEXTS), _character_codes(), np.random.default_rng(5)
     codes, tags = np.zeros((len(texts), WINDOW), np.int64), np.zeros((len(texts), WINDOW), np.int64)
-    for row, (text, (start, kind, end)) in enumerate(zip(texts, spans)):
-        codes[row, : len(text)] = known[[ord(c) for c in text]]
-        if kind >= 0:
-            tags[row, start:end] = 2 * kind + 2
-            tags[row, start : start + 1] = 2 * kind + 1
+    for row, pieces in enumerate(texts):
+        letters = known[[ord(c) for text, _ in pieces for c in text]]
+        wanted = np.concatenate([np.array([2 * kind + 1] + [2 * kind + 2] * (len(text) - 1)) * (kind >= 0) for text, kind in pieces if text])
+        begin = random.integers(-WINDOW // 2, max(1, len(letters) - WINDOW // 2))
+        shown = slice(max(begin, 0), begin + WINDOW)
+        at = slice(max(-begin, 0), max(-begin, 0) + len(letters[shown]))
+        codes[row, at], tags[row, at] = letters[shown], wanted[shown]
     return train_tagger(codes, tags, _CAPITAL + 1, 2 * len(KINDS) + 1, HIDDEN, TRAINING_STEPS)
 
 
@@ -216,12 +234,24 @@ def tagged_spans(texts: list[str], weights: dict[str, np.ndarray], known: np.nda
 def personal_data_spans(text: str, tagged: list[tuple[int, int, int]]) -> list[tuple[int, int, int, bool]]:
     """Pattern spans and the valid tagged spans beside them: start, kind, end, from a pattern."""
     spans = [(*span, True) for span in pattern_spans(text)]
-    for start, kind, end in sorted(tagged, key=lambda span: span[0] - span[2]):
+    starts, reach = [span[0] for span in spans], [0]
+    for _, _, end, _ in spans:
+        reach.append(max(reach[-1], end))
+    free = 0
+    for start, kind, end in sorted(tagged):
         value = text[start:end]
-        start, end = start + len(value) - len(value.lstrip()), start + len(value.rstrip())
-        apart = all(end <= a or b <= start for a, _, b, _ in spans)
-        if apart and _is_loose_form(kind, text[start:end]):
+        start, end = max(free, start + len(value) - len(value.lstrip())), start + len(value.rstrip())
+        if KINDS[kind] == "secret":
+            while start > free and text[start - 1] in _SECRET_SIGNS:
+                start -= 1
+            while end < len(text) and text[end] in _SECRET_SIGNS:
+                end += 1
+        before = bisect_right(starts, start)
+        apart = reach[before] <= start and (before == len(starts) or end <= starts[before])
+        if start < end and apart and _is_loose_form(kind, text[start:end]):
             spans.append((start, kind, end, False))
+        if KINDS[kind] == "secret":
+            free = max(free, end)
     return sorted(spans)
 
 

@@ -39,7 +39,7 @@ def predict_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def find_document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
-    """Personal data in every document: pattern matches per kind, their digest, and all spans."""
+    """Personal data in every document: pattern matches per kind, their digest, and all spans with those of the tagger."""
 
     def listed(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
@@ -47,8 +47,14 @@ def find_document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     found = read_table(spark, folder, "documents").select("doc_id", personal_data.find_personal_data(spark, F.col("text")).alias("found"))
     base = F.filter("found", lambda s: s.base)
     kinds = F.transform(base, lambda s: s.kind)
-    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("bigint").alias(f"n_{kind}") for kind in personal_data.KINDS]
-    return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("bigint").alias(f"n_{kind}") for kind in personal_data.PATTERN_KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"), F.size("found").alias("n_spans"))
+
+
+def mask_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its personal data and secrets replaced by their kinds."""
+    docs = read_table(spark, folder, "documents")
+    return docs.select("doc_id", personal_data.mask_personal_data(spark, F.col("text")).alias("text"), "lang", "source")
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,3 +121,10 @@ def extract_page_text(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page and its length."""
     pages = read_table(spark, folder, "pages").select("page_id", "url", html_text.extract_text(F.col("html")).alias("text"))
     return pages.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def cut_documents(spark: SparkSession, folder: str, tokenizer_folder: str | None = None, budget: int = 512) -> DataFrame:
+    """Every document cut to the longest prefix within ``budget`` tokens."""
+    model = f"{tokenizer_folder or os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
+    docs = read_table(spark, folder, "documents")
+    return docs.select("doc_id", token_counts.truncate_to_budget(spark, F.col("text"), model, budget).alias("text"), "lang", "source")

@@ -177,13 +177,19 @@ class PrefixCounter:
         return sum(self.words[run[1:]][-1] if run[1:] in self.words else self.prefixes(run)[-1] for run in runs)
 
     def cut(self, text: str, budget: int) -> int:
-        """Length of the longest prefix of ``text`` that is reached without passing ``budget`` tokens."""
+        """Length of the longest prefix of ``text`` that is reached without passing ``budget`` tokens.
+
+        A word has at least one token, so no more than ``budget + 1`` words are looked up.
+        """
+        runs = [run.group() for run in islice(_WORD.finditer(" " + text.replace(SPACE, " ")), budget + 1)] if text else []
+        self.learn([word for word in {run[1:] for run in runs}.difference(self.words) if 0 < len(word) <= LONG_WORD and word[0] != " "])
         spent, at = 0, -1
-        for word in _WORD.findall(" " + text.replace(SPACE, " ")) if text else []:
-            counts = self.prefixes(word)
+        for run in runs:
+            stored = self.words.get(run[1:])
+            counts = [0, *stored] if stored else self.prefixes(run)
             if spent + max(counts) > budget:
                 return max(0, at + next(i for i, n in enumerate(counts) if spent + n > budget) - 1)
-            spent, at = spent + counts[-1], at + len(word)
+            spent, at = spent + counts[-1], at + len(run)
         return len(text)
 
 

@@ -127,12 +127,13 @@ def test_frequent_lines_go_and_others_stay(spark):
 
 def test_personal_data_in_usual_and_loose_forms(spark):
     # All data in these texts is made up for the test.
-    texts = ["mail a.b@mail.example.com, ip 10.0.0.1 not 300.1.1.1", "card 4111 1111 1111 1111 call +1 (415) 555-2671", "write to bob @ example . com soon", None, "on 2024-01-02 for $12.50", "a" * 20000 + "@"]
+    texts = ["mail a.b@mail.example.com, ip 10.0.0.1 not 300.1.1.1", "card 4111 1111 1111 1111 call +1 (415) 555-2671", "write to bob @ example . com or ann @ mail . org soon", None, "on 2024-01-02 for $12.50", "a" * 20000 + "@", "1.1.1." + "0" * 5000, 'set token = "2abc3ff2ca8fb1e4c565a0eb63815530a948bdde" first']
     rows = _docs(spark, texts).select("doc_id", personal_data.find_personal_data(spark, F.col("text")).alias("found")).orderBy("doc_id").collect()
     values = [[(s.kind, texts[r.doc_id][s.start : s.end], s.base) for s in r.found] for r in rows]
     assert values[0] == [("email", "a.b@mail.example.com", True), ("ip", "10.0.0.1", True)]
     assert values[1] == [("card", "4111 1111 1111 1111", True), ("phone", "+1 (415) 555-2671", True)]
-    assert values[2] == [("email", "bob @ example . com", False)] and values[3:] == [[], [], []]
+    assert values[2] == [("email", "bob @ example . com", False), ("email", "ann @ mail . org", False)] and values[3:6] == [[], [], []]
+    assert values[6] == [("ip", texts[6], True)] and values[7] == [("secret", "2abc3ff2ca8fb1e4c565a0eb63815530a948bdde", False)]
 
 
 def test_top_k_equals_brute_force_with_ties_and_odd_vectors(spark, monkeypatch):
