@@ -5,7 +5,8 @@ agree in at least ``SIMILARITY`` of their places.  Each seed is a fixed mask ove
 consecutive words that ignores the places marked 0.  With up to two words of the
 window replaced in any places, at least one seed still fits between them, so its
 hash is the same on both sides and the pair is joined.  The words around each
-joined hit are then compared place by place.
+joined hit are then compared place by place.  Shorter items have a seed of their own
+and must occur whole and unchanged.
 
 Documents are first tested against a bit filter of the benchmark's hashes.  The
 filter has the same size for any benchmark; what it lets through by chance is
@@ -25,7 +26,8 @@ from tasteflow.llm.common import character_kinds, code_points, each_text, folded
 
 WINDOW = 13
 SIMILARITY = 0.8
-SEEDS = ("101100111", "1110001011")
+SEEDS = ("101100111", "1110001011", "11111")
+SHORT_ITEMS = 2
 FILTER_BITS = 26
 _REACH = WINDOW - 1
 _FACTORS = np.random.default_rng(5).integers(1, 2**63, (len(SEEDS), max(map(len, SEEDS))), dtype=np.uint64) | np.uint64(1)
@@ -71,6 +73,8 @@ def _seeds(texts: DataFrame, blank: int, bits=None) -> DataFrame:
                 for seed in range(len(SEEDS)):
                     hashes = _seed_hashes(words, seed)
                     fits = np.arange(len(words)) + len(SEEDS[seed]) <= first[text + 1]
+                    if bits is None and seed == SHORT_ITEMS:
+                        fits &= np.diff(first)[text] < WINDOW
                     hit = np.flatnonzero(fits if bits is None else fits & _may_hold(bits.value, hashes))
                     begin, end = first[text[hit]], first[text[hit] + 1]
                     place = hit[:, None] + around
@@ -101,7 +105,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Returns one row per document and item that share a passage: ``doc_id``,
     ``item_id``, and ``first_word``, ``end_word`` of the matching words in the
     document.  Words are runs of letters and digits; case and punctuation do
-    not count.  Texts of fewer than ``WINDOW`` words, and null ones, never match.
+    not count.  Items of fewer than ``WINDOW`` words match as a whole; those of fewer
+    than five are too common to tell a leak and, like null texts, never match.
     """
     items = _seeds(benchmark.select("item_id", "text").where("text is not null"), 0).withColumnsRenamed({"id": "item_id", "at": "item_at", "words": "item_words"})
     bits = docs.sparkSession.sparkContext.broadcast(_filter_bits(items.select("hash")))
@@ -114,8 +119,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         sides = [np.frombuffer(b"".join(side.to_pylist()), np.uint32).reshape(-1, 2 * _REACH + 1) for side in (ours, theirs)]
         sums = np.cumsum(np.pad(sides[0] == sides[1], ((0, 0), (1, 0))), axis=1)
         good = sums[:, WINDOW:] - sums[:, :-WINDOW] >= needed
-        first, last = good.argmax(axis=1), good.shape[1] - 1 - good[:, ::-1].argmax(axis=1)
-        ranges = [pa.array((side - _REACH).astype(np.int32), mask=~good.any(axis=1)) for side in (first, last + WINDOW)]
+        first, end = good.argmax(axis=1), good.shape[1] - 1 - good[:, ::-1].argmax(axis=1) + WINDOW
+        words = sides[1] != 0
+        size, found = words.sum(axis=1), good.any(axis=1)
+        short = size < WINDOW
+        first[short] = words[short].argmax(axis=1)
+        end[short], found[short] = first[short] + size[short], sums[short, -1] == size[short]
+        ranges = [pa.array((side - _REACH).astype(np.int32), mask=~found) for side in (first, end)]
         return pa.StructArray.from_arrays(ranges, ["first", "end"])
 
     compared = hits.join(items, "hash").select("id", "item_id", "at", matching("words", "item_words").alias("m")).where("m.first is not null")

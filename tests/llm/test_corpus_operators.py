@@ -76,6 +76,14 @@ def test_leaks_are_found_despite_replaced_words_and_clean_texts_stay(spark):
     assert decontamination.drop_leaking(_docs(spark, texts), benchmark).count() == 4
 
 
+@pytest.mark.parametrize("size", [5, 8, 9, 12])
+def test_short_items_leak_only_as_a_whole(spark, size):
+    words = [f"w{i}" for i in range(size)]
+    texts = [" ".join(words), "a b " + " ".join(words).upper() + "? c", " ".join(words[:-1]) + " x", " ".join(words[1:]), "w0"]
+    found = decontamination.find_leaks(_docs(spark, texts), spark.createDataFrame([(7, " ".join(words)), (8, "w0")], "item_id long, text string"))
+    assert sorted(map(tuple, found.collect())) == [(0, 7, 0, size), (1, 7, 2, 2 + size)]
+
+
 def test_mix_meets_targets_and_never_doubles_twice(spark):
     rows = [(i, "w " * (1 + i % 17), None, ["a", "b", None][min(i % 5, 2)]) for i in range(900)] + [(900, None, None, "a"), (901, "", None, "empty")]
     docs = spark.createDataFrame(rows, DOCS)
