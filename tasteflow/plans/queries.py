@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tasteflow import schemas
-from tasteflow.operators import analytics, cleaning, evaluation, indexing, models, profiling, ranking, segmentation, serving
+from tasteflow.operators import analytics, cleaning, evaluation, histories, indexing, models, profiling, ranking, segmentation, serving, similarity
 from tasteflow.plans import layers
 from tasteflow.sources import lines
 from tasteflow.sources.exports import Exports, read_movie_lines, read_ratings, read_user_lines
@@ -212,6 +212,18 @@ def preview_clean_ratings(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.preview(clean_ratings(spark, folder), 5, ["user_id", "item_id", "ts", "rating"])
 
 
+def rating_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    return histories.rating_sessions(clean_ratings(spark, folder))
+
+
+def next_movie_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    return histories.next_item_transitions(clean_ratings(spark, folder))
+
+
+def similar_items(spark: SparkSession, folder: str) -> DataFrame:
+    return similarity.similar_items(clean_ratings(spark, folder))
+
+
 # ---------------------------------------------------------------- segmentation and evaluation
 
 
@@ -335,6 +347,10 @@ def popular_unseen_wide(spark: SparkSession, folder: str) -> DataFrame:
     return ranking.widen_recommendations(popular_unseen_top5(spark, folder), schemas.TOP_N)
 
 
+def explain_picks(spark: SparkSession, folder: str) -> DataFrame:
+    return similarity.explain_picks(popular_unseen_top5(spark, folder), clean_ratings(spark, folder))
+
+
 def publish_lookup_table(spark: SparkSession, folder: str) -> DataFrame:
     return layers.publish_lookup(store_for(spark, folder, "lookup"), popular_unseen_top5(spark, folder), parse_movie_lines(spark, folder))
 

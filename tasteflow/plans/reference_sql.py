@@ -61,6 +61,19 @@ split AS (
   FROM clean
 )"""
 
+# Users who like both of two items, and their share of those who like either.
+_SIMILAR = """
+liked AS (SELECT DISTINCT user_id, item_id FROM clean WHERE rating >= 4),
+fans AS (SELECT item_id, count(*) AS n FROM liked GROUP BY item_id),
+common AS (
+  SELECT a.item_id, b.item_id AS similar_item_id, count(*) AS common_users
+  FROM liked a JOIN liked b ON a.user_id = b.user_id AND a.item_id <> b.item_id GROUP BY ALL
+),
+alike AS (
+  SELECT c.*, common_users / (a.n + b.n - common_users) AS similarity
+  FROM common c JOIN fans a ON a.item_id = c.item_id JOIN fans b ON b.item_id = c.similar_item_id
+)"""
+
 # Segments by the fixed activity and taste rules.
 _SEGMENTS = """
 features AS (SELECT user_id, avg(rating) AS avg_rating, count(*) AS rating_count FROM clean GROUP BY user_id),
@@ -361,6 +374,31 @@ POPULAR_UNSEEN_TOP5 = _with(_CLEAN, _POPULAR) + "SELECT * FROM top5"
 
 POPULAR_UNSEEN_WIDE = _with(_CLEAN, _POPULAR) + "SELECT * FROM gold"
 
+SIMILAR_ITEMS = _with(_CLEAN, _SIMILAR) + """
+SELECT item_id, CAST(row_number() OVER (PARTITION BY item_id ORDER BY similarity DESC, similar_item_id) AS INTEGER) AS rank,
+       similar_item_id, common_users, similarity
+FROM alike QUALIFY rank <= 5"""
+
+EXPLAIN_PICKS = _with(_CLEAN, _POPULAR, _SIMILAR) + """
+SELECT t.user_id, t.rank, t.item_id, s.similar_item_id AS because_item_id, s.common_users, s.similarity
+FROM top5 t LEFT JOIN (
+  SELECT l.user_id, s.item_id, s.similar_item_id, s.common_users, s.similarity
+  FROM alike s JOIN liked l ON l.item_id = s.similar_item_id
+) AS s ON s.user_id = t.user_id AND s.item_id = t.item_id
+QUALIFY row_number() OVER (PARTITION BY t.user_id, t.rank ORDER BY s.similarity DESC NULLS LAST, s.similar_item_id) = 1"""
+
+RATING_SESSIONS = _with(_CLEAN) + """, visits AS (
+  SELECT *, count(*) FILTER (gap IS NULL OR gap > 1800) OVER (PARTITION BY user_id ORDER BY ts, item_id, rating ROWS UNBOUNDED PRECEDING) AS visit
+  FROM (SELECT user_id, item_id, rating, ts, ts - lag(ts) OVER (PARTITION BY user_id ORDER BY ts, item_id, rating) AS gap FROM clean)
+)
+SELECT user_id, min(ts) AS started_ts, max(ts) AS ended_ts, count(*) AS rating_count, count(DISTINCT item_id) AS item_count
+FROM visits GROUP BY user_id, visit"""
+
+NEXT_MOVIE_TRANSITIONS = _with(_CLEAN) + """, history AS (SELECT user_id, item_id, min(ts) AS ts FROM clean GROUP BY ALL),
+steps AS (SELECT item_id, lead(item_id) OVER (PARTITION BY user_id ORDER BY ts, item_id) AS next_item_id FROM history)
+SELECT item_id, next_item_id, count(*) AS users, count(*) / sum(count(*)) OVER (PARTITION BY item_id) AS share
+FROM steps WHERE next_item_id IS NOT NULL GROUP BY item_id, next_item_id"""
+
 USER_RECOMMENDATION = _with(_CLEAN, _POPULAR, _MOVIES) + """
 SELECT g.user_id, m.title AS top_recommendation, m.genres, g.score_1 AS match_score
 FROM gold g JOIN movies m ON g.item_1 = m.item_id WHERE g.user_id = 1"""
@@ -498,6 +536,10 @@ QUERY_SQL = {
     "most_recommended": MOST_RECOMMENDED,
     "recommendation_coverage": RECOMMENDATION_COVERAGE,
     "system_summary": SYSTEM_SUMMARY,
+    "similar_items": SIMILAR_ITEMS,
+    "explain_picks": EXPLAIN_PICKS,
+    "rating_sessions": RATING_SESSIONS,
+    "next_movie_transitions": NEXT_MOVIE_TRANSITIONS,
     "orphan_ratings_report": ORPHAN_RATINGS_REPORT,
     "duplicate_ratings_report": DUPLICATE_RATINGS_REPORT,
     "ingest_raw": INGEST_RAW,
