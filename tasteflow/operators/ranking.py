@@ -1,17 +1,23 @@
 """Per-user top-N lists of unseen items, and their wide serving layout.
 
-Exact unseen top-N without scoring every (user, item) pair rests on one
+The popularity lists score few (user, item) pairs.  They rest on one
 fact: a user's n best unseen items always lie within its ``n + seen_count``
 best items overall.  Candidates are therefore generated per user only that
 deep, the seen items are removed with an anti-join, and a windowed
 ``row_number`` (planned with a per-partition group limit before the shuffle)
-keeps the first n.  The work is linear in users plus rated pairs.
+keeps the first n.  The work is linear in users plus rated pairs.  The model's
+lists score every pair, block by block.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.recommendation import ALSModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tasteflow.config import shuffle_partitions
@@ -99,46 +105,93 @@ def popular_unseen(ratings: DataFrame, n: int = 5) -> DataFrame:
     return top_n_per_user(exclude_seen(ranked.select("user_id", "item_id", "score"), seen), n)
 
 
-# Candidate depths below 2 ** MIN_DEPTH_BITS share one request: a deeper
-# top-k costs MLlib little next to the fixed cost of one scoring pass.
-MIN_DEPTH_BITS = 8
-
-
-def _depth_class(needed: F.Column) -> F.Column:
-    """Smallest c >= MIN_DEPTH_BITS with ``2 ** c >= needed`` (exact integer bit length)."""
-    return F.greatest(F.length(F.bin(needed - 1)), F.lit(MIN_DEPTH_BITS))
+def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows of each user block and item block, which follow one another."""
+    held, current = [], None
+    for batch in batches:
+        cell = batch.column("user_block").to_numpy().astype(np.int64) << 32 | batch.column("item_block").to_numpy()
+        cuts = [0, *(np.flatnonzero(np.diff(cell)) + 1), len(cell)]
+        for begin, end in zip(cuts, cuts[1:]):
+            if begin < end:
+                if held and cell[begin] != current:
+                    yield pa.Table.from_batches(held)
+                    held = []
+                current = cell[begin]
+                held.append(batch.slice(begin, end - begin))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _highest(scores: np.ndarray, n: int) -> np.ndarray:
+    """Marks the ``n`` highest finite scores of every row, ties from the left."""
+    if scores.shape[1] > n:
+        least = -np.partition(-scores, n - 1, axis=1)[:, n - 1 : n]
+        chosen = scores >= least
+        crowded = chosen.sum(axis=1) > n
+        above, level = scores[crowded] > least[crowded], scores[crowded] == least[crowded]
+        chosen[crowded] = above | (level & (level.cumsum(axis=1) <= n - above.sum(axis=1, keepdims=True)))
+    else:
+        chosen = np.ones(scores.shape, bool)
+    return chosen & np.isfinite(scores)
+
+
+def _best_of_cell(cell: pa.Table, n: int) -> Iterator[pa.RecordBatch]:
+    """The ``n`` best unseen items of one item block for every user of one user block."""
+    first_item, first_seen = np.searchsorted(cell.column("kind").to_numpy(), [1, 2])
+    users, items = cell.slice(0, first_item), cell.slice(first_item, first_seen - first_item)
+    if not len(users) or not len(items):
+        return
+    user_ids, item_ids = users.column("user_idx").to_numpy(), items.column("item_idx").to_numpy()
+    user_factors, item_factors = (np.vstack([c.flatten().to_numpy().reshape(len(c), -1) for c in side.column("features").chunks if len(c)]) for side in (users, items))
+    seen = cell.slice(first_seen)
+    seen_user, seen_item = np.searchsorted(user_ids, seen.column("user_idx").to_numpy()), np.searchsorted(item_ids, seen.column("item_idx").to_numpy())
+    for begin in range(0, len(user_ids), USERS_AT_ONCE):
+        scores = user_factors[begin : begin + USERS_AT_ONCE] @ item_factors.T
+        own = (seen_user >= begin) & (seen_user < begin + USERS_AT_ONCE)
+        scores[seen_user[own] - begin, seen_item[own]] = -np.inf
+        row, column = np.nonzero(_highest(scores, n))
+        found = [pa.array(user_ids[begin + row], pa.int32()), pa.array(item_ids[column], pa.int32()), pa.array(scores[row, column], pa.float64())]
+        yield pa.RecordBatch.from_arrays(found, names=["user_idx", "item_idx", "score"])
+
+
+# A block of users and one of items are scored together; the largest arrays of a
+# task are its factors and the scores of USERS_AT_ONCE users.
+USER_BLOCK = 8192
+ITEM_BLOCK = 4096
+USERS_AT_ONCE = 512
 
 
 def recommend_unseen(model: ALSModel, matrix: DataFrame, codes: DataFrame, n: int = 5) -> DataFrame:
     """Each trained user's n highest-scoring unrated items: ``user_id, rank, item_id, score``.
 
-    Users are grouped by the power of two c that covers ``n + seen``, and each
-    group asks MLlib for its top ``2^c`` items (capped at the item count).  A
-    heavy user therefore deepens only its own group's request, and there are
-    only logarithmically many requests.  Seen items are removed with an
-    anti-join and the first n kept per user, ties by item id.
+    Users and items are dealt into blocks.  Every pair of blocks is scored by a
+    matrix product, the seen pairs among them are masked, and n items per
+    user are kept; the best n over all item blocks follow.  However many items a user has
+    rated, no row or list grows with it.  Ties go to the smaller item id, which
+    has the smaller index.
     """
-    seen = matrix.select("user_idx", "item_idx")
-    per_user = seen.groupBy("user_idx").agg(F.count(F.lit(1)).alias("seen"))
-    users = per_user.select(
-        F.col("user_idx").cast("int").alias("user_idx"), _depth_class(F.col("seen") + F.lit(n)).alias("bucket")
-    )
-    item_count = model.itemFactors.count()
-    buckets = sorted(r[0] for r in users.select("bucket").distinct().collect())
-    parts = []
-    for b in buckets:
-        depth = min(2**b, item_count)
-        subset = users.where(F.col("bucket") == b).select("user_idx")
-        parts.append(model.recommendForUserSubset(subset, depth))
-    if not parts:
-        return matrix.sparkSession.createDataFrame([], "user_id bigint, rank int, item_id bigint, score double")
-    recs = parts[0]
-    for p in parts[1:]:
-        recs = recs.unionByName(p)
-    flat = recs.select(
-        F.col("user_idx").cast("bigint").alias("user_idx"),
-        F.inline("recommendations"),
-    ).select("user_idx", F.col("item_idx").cast("bigint").alias("item_idx"), F.col("rating").cast("double").alias("score"))
-    unseen = exclude_seen(flat, seen, ("user_idx", "item_idx")).join(item_codes(codes), "item_idx", "inner")
-    top = top_n_per_user(unseen, n, user="user_idx", item="item_id")
-    return top.join(user_codes(codes), "user_idx", "inner").select("user_id", "rank", "item_id", "score")
+    spark = matrix.sparkSession
+    users = model.userFactors.select(F.col("id").alias("user_idx"), "features")
+    items = model.itemFactors.select(F.col("id").alias("item_idx"), "features")
+    user_blocks = max(spark.sparkContext.defaultParallelism, -(-users.count() // USER_BLOCK))
+    item_blocks = max(1, -(-items.count() // ITEM_BLOCK))
+    user_block, item_block = F.pmod("user_idx", F.lit(user_blocks)), F.pmod("item_idx", F.lit(item_blocks))
+
+    def part(kind: int, rows: DataFrame, user_block: Column, item_block: Column) -> DataFrame:
+        columns = [F.col(c) if c in rows.columns else F.lit(None) for c in ("user_idx", "item_idx", "features")]
+        typed = [c.cast(t).alias(name) for c, t, name in zip(columns, ("int", "int", "array<float>"), ("user_idx", "item_idx", "features"))]
+        return rows.select(user_block.alias("user_block"), item_block.alias("item_block"), F.lit(kind).alias("kind"), *typed)
+
+    def every(blocks: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+
+    parts = (part(0, users, user_block, every(item_blocks)), part(1, items, every(user_blocks), item_block), part(2, matrix, user_block, item_block))
+    cell = ["user_block", "item_block"]
+    ordered = reduce(DataFrame.unionByName, parts).repartition(shuffle_partitions(spark), *cell).sortWithinPartitions(*cell, "kind", "user_idx", "item_idx")
+
+    def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _cells(batches):
+            yield from _best_of_cell(rows, n)
+
+    top = top_n_per_user(ordered.mapInArrow(best, "user_idx int, item_idx int, score double"), n, user="user_idx", item="item_idx")
+    return top.join(user_codes(codes), "user_idx").join(item_codes(codes), "item_idx").select("user_id", "rank", "item_id", "score")

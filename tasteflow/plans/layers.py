@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tasteflow import schemas
 from tasteflow.config import state_root
-from tasteflow.operators import cleaning, evaluation, models, ranking, serving
+from tasteflow.operators import cleaning, evaluation, models, ranking, serving, tuning
 from tasteflow.operators.indexing import encode_ids, interaction_matrix
 from tasteflow.sources.exports import Exports
 from tasteflow.sources.lines import LATIN_1, malformed_lines, parse_movie_lines, parse_user_lines
@@ -29,6 +29,9 @@ QUARANTINE_TABLE = "quarantined_ratings"
 MALFORMED_TABLE = "malformed_lines"
 LOOKUP_TABLE = "recommendation_lookup"
 HIT_RATE_TABLE = "hit_rates"
+PERSONAL_TABLES = ("raw_ratings", "clean_ratings", GOLD_TABLE)
+TUNED_TABLE = "tuned_models"
+TUNED_MODEL = "explicit_als_tuned"
 
 
 def _fixed(report: DataFrame) -> DataFrame:
@@ -181,3 +184,39 @@ def evaluate_served_model(store: Store, ratings: DataFrame, n: int = schemas.TOP
     )
     store.write(report.select(F.inline(labelled)), HIT_RATE_TABLE)
     return report
+
+
+def erase_closed_accounts(store: Store, profiles: DataFrame) -> DataFrame:
+    """Erase the users without a row in ``profiles`` (``user_id``) from the stored ratings and picks.
+
+    Returns ``table_name, rows_before, rows_removed, rows_left``.  All other rows stay as they
+    are.  Each table is judged on its own, so a run after a stop part way
+    ends with the same tables, and a further run removes nothing.
+    """
+    known, report = profiles.select("user_id").distinct(), []
+    for name in PERSONAL_TABLES:
+        store.restore(name)
+        table = store.read(name)
+        closed = table.select("user_id").distinct().join(known, "user_id", "left_anti").where("user_id is not null")
+        before = left = table.count()
+        if not closed.isEmpty():
+            kept = table.join(closed, "user_id", "left_anti").select(table.columns)
+            if name == GOLD_TABLE:
+                kept = kept.repartitionByRange("user_id").sortWithinPartitions("user_id")
+            left = store.rewrite(kept, name).count()
+        report.append((name, before, before - left, left))
+    return store.spark.createDataFrame(report, "table_name string, rows_before bigint, rows_removed bigint, rows_left bigint")
+
+
+def tune_explicit_als(store: Store, ratings: DataFrame) -> DataFrame:
+    """Choose the explicit model on validation rows and store its parameters and test error.
+
+    See :func:`tasteflow.operators.tuning.tune_explicit_als`.  The chosen row goes
+    to ``tuned_models`` and its error to the metrics table, each under the label
+    ``explicit_als_tuned`` in place of earlier ones.
+    """
+    report = tuning.tune_explicit_als(ratings)
+    chosen = report.where("chosen")
+    store.write(chosen.select(F.lit(TUNED_MODEL).alias("model"), "rank", "regularisation", "test_rmse"), TUNED_TABLE)
+    store.store_metric(TUNED_MODEL, chosen.select(F.col("test_rmse").alias("rmse")))
+    return report

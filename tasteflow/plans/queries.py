@@ -294,6 +294,10 @@ def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
     return evaluation.model_comparison(errors.checkpoint())
 
 
+def tune_explicit_als(spark: SparkSession, folder: str) -> DataFrame:
+    return layers.tune_explicit_als(store_for(spark, folder), clean_ratings(spark, folder))
+
+
 # ---------------------------------------------------------------- models and recommendations
 
 
@@ -355,6 +359,15 @@ def publish_lookup_table(spark: SparkSession, folder: str) -> DataFrame:
     return layers.publish_lookup(store_for(spark, folder, "lookup"), popular_unseen_top5(spark, folder), parse_movie_lines(spark, folder))
 
 
+def erase_closed_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the stored ratings and popularity picks, then erase the accounts without a profile."""
+    store = store_for(spark, folder, "erasure")
+    store.write(read_ratings(spark, folder), "raw_ratings")
+    ratings = store.write(cleaning.clean_ratings(store.read("raw_ratings")), "clean_ratings")
+    store.write(ranking.widen_recommendations(ranking.popular_unseen(ratings, schemas.TOP_N), schemas.TOP_N), layers.GOLD_TABLE)
+    return layers.erase_closed_accounts(store, parse_user_lines(spark, folder))
+
+
 def user_recommendation(spark: SparkSession, folder: str) -> DataFrame:
     return serving.user_recommendation(popular_unseen_wide(spark, folder), clean_movies(spark, folder), LOOKUP_USER)
 

@@ -399,6 +399,17 @@ steps AS (SELECT item_id, lead(item_id) OVER (PARTITION BY user_id ORDER BY ts,
 SELECT item_id, next_item_id, count(*) AS users, count(*) / sum(count(*)) OVER (PARTITION BY item_id) AS share
 FROM steps WHERE next_item_id IS NOT NULL GROUP BY item_id, next_item_id"""
 
+# Users that occur in the ratings but in no parsed profile line.
+ERASE_CLOSED_ACCOUNTS = _with(_CLEAN, _POPULAR, _USERS) + """, closed AS (
+  SELECT DISTINCT user_id FROM ratings WHERE user_id NOT IN (SELECT user_id FROM parsed_users WHERE user_id IS NOT NULL)
+), stored AS (
+  SELECT 'raw_ratings' AS table_name, user_id FROM ratings
+  UNION ALL SELECT 'clean_ratings', user_id FROM clean
+  UNION ALL SELECT 'gold_recommendations', user_id FROM gold
+)
+SELECT table_name, count(*) AS rows_before, count(c.user_id) AS rows_removed, count(*) - count(c.user_id) AS rows_left
+FROM stored s LEFT JOIN closed c USING (user_id) GROUP BY table_name"""
+
 USER_RECOMMENDATION = _with(_CLEAN, _POPULAR, _MOVIES) + """
 SELECT g.user_id, m.title AS top_recommendation, m.genres, g.score_1 AS match_score
 FROM gold g JOIN movies m ON g.item_1 = m.item_id WHERE g.user_id = 1"""
@@ -536,6 +547,7 @@ QUERY_SQL = {
     "most_recommended": MOST_RECOMMENDED,
     "recommendation_coverage": RECOMMENDATION_COVERAGE,
     "system_summary": SYSTEM_SUMMARY,
+    "erase_closed_accounts": ERASE_CLOSED_ACCOUNTS,
     "similar_items": SIMILAR_ITEMS,
     "explain_picks": EXPLAIN_PICKS,
     "rating_sessions": RATING_SESSIONS,

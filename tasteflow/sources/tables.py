@@ -81,6 +81,28 @@ class Store:
         replace_table(df, self.name(table), self.table_format, self.table_path(table))
         return self.read(table)
 
+    def rewrite(self, df: DataFrame, table: str) -> DataFrame:
+        """Replace ``table`` by ``df``, which may read it; a stop part way loses nothing.
+
+        The new rows are first written beside the table.  If a stop leaves the
+        table itself incomplete, :meth:`restore` finishes from that copy.  The copy
+        is emptied at the end.
+        """
+        copy = self._copy_path(table)
+        df.write.mode("overwrite").parquet(copy)
+        written = self.write(self.spark.read.parquet(copy), table)
+        self.spark.createDataFrame([], written.schema).write.mode("overwrite").parquet(copy)
+        return written
+
+    def restore(self, table: str) -> None:
+        """Finish a rewrite of ``table`` that stopped after its rows were complete beside it."""
+        whole, copied = (path_exists(self.spark, f"{path}/_SUCCESS") for path in (self.table_path(table), self._copy_path(table)))
+        if copied and not whole:
+            self.write(self.spark.read.parquet(self._copy_path(table)), table)
+
+    def _copy_path(self, table: str) -> str:
+        return self.table_path(f"{table}_rewrite")
+
     def store_metric(self, model: str, row: DataFrame) -> DataFrame:
         """Store ``model``'s one-row metrics, replacing that model's earlier row.
 

@@ -112,7 +112,7 @@ def clean_table_stream(spark: SparkSession, clean_folder: str, max_files_per_tri
     return reader.parquet(clean_folder)
 
 
-def _append_changes(changelog: str):
+def append_changes(changelog: str):
     """``foreachBatch`` function writing a micro-batch's changed keys to ``batch_id=<id>``.
 
     A replayed micro-batch finds its folder complete and writes nothing.
@@ -131,7 +131,7 @@ def _append_changes(changelog: str):
 def _run_changes(aggregated: DataFrame, changelog: str, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = (
         aggregated.writeStream.outputMode("update")
-        .foreachBatch(_append_changes(changelog))
+        .foreachBatch(append_changes(changelog))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
