@@ -33,6 +33,8 @@ from tasteflow.llm.common import each_text, text_blocks
 BLOCK_BYTES = 64
 SEGMENT_TOKENS = 1 << 20
 CACHE_WORDS = 600_000
+#: Letters and the punctuation after them, which the pre-tokenizer always takes apart.
+_LETTERS_AND_SIGNS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]+)")
 SEGMENT = (
     "part int, first_token bigint, n_tokens bigint, doc_ids array<bigint>, doc_starts array<bigint>, "
     "levels array<binary>, marks array<binary>, ranks array<binary>"
@@ -98,6 +100,7 @@ class WordEncoder:
         self.by_word = whole_words and not parts["normalizer"] and split.get("type") == "ByteLevel" and split["use_regex"] and not split["add_prefix_space"]
         self.irregular = re.compile("|".join([r"^(?:[^\S\x1c-\x1f]|\Z)|[^\S\x1c-\x1f]\Z", *map(re.escape, special)]))
         self.words: dict[str, bytes | None] = {}
+        self.signs: dict[str, bytes] = {}
         self.cache_words = cache_words
         vocabulary = self.tokenizer.get_vocab()
         self.sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
@@ -110,10 +113,12 @@ class WordEncoder:
         if len(self.words) > self.cache_words:
             self.words = dict(islice(self.words.items(), self.cache_words // 2))
         split = [text.split(" ") for text in texts]
-        self._learn(set().union(*split).difference(self.words))
+        distinct = set().union(*split)
+        self._learn(distinct.difference(self.words))
+        known = {word: self.words[word] for word in distinct}
         encoded = []
         for text, words, first in zip(texts, split, self._whole([words[0] for words in split])):
-            ids = list(map(self.words.get, words))
+            ids = list(map(known.get, words))
             if None in ids:
                 encoded += self._whole([text])
             else:
@@ -128,9 +133,12 @@ class WordEncoder:
         """Encode ``words``, each as it is after a space, many in one text; irregular ones have no ids of their own."""
         odd = set(filter(self.irregular.search, words))
         self.words.update(dict.fromkeys(odd))
-        regular = list(words - odd)
-        for at in range(0, len(regular), 1000):
-            some = regular[at : at + 1000]
+        parts = {word: found.groups() for word in words - odd if (found := _LETTERS_AND_SIGNS.fullmatch(word))}
+        signs = list({end for _, end in parts.values()}.difference(self.signs))
+        self.signs.update(zip(signs, self._whole(signs)))
+        whole = list({letters for letters, _ in parts.values()}.difference(self.words) | (words - odd).difference(parts))
+        for at in range(0, len(whole), 1000):
+            some = whole[at : at + 1000]
             raw = self._whole([" " + " ".join(some)])[0]
             ends = np.cumsum(self.sizes[np.frombuffer(raw, "<u4")])
             cuts = 4 * np.searchsorted(ends, np.cumsum([len(w.encode()) + 1 for w in some])) + 4
@@ -138,6 +146,8 @@ class WordEncoder:
             for word, end in zip(some, cuts.tolist()):
                 self.words[word] = raw[begin:end]
                 begin = end
+        for word, (letters, end) in parts.items():
+            self.words[word] = self.words[letters] + self.signs[end]
 
 
 @lru_cache(maxsize=1)
