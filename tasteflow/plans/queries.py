@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tasteflow import schemas
-from tasteflow.operators import analytics, cleaning, evaluation, histories, indexing, models, profiling, ranking, segmentation, serving, similarity
+from tasteflow.config import fresh_state_dir
+from tasteflow.operators import analytics, audiences, cleaning, evaluation, histories, indexing, models, profiling, ranking, segmentation, serving, similarity
 from tasteflow.plans import layers
 from tasteflow.sources import lines
 from tasteflow.sources.exports import Exports, read_movie_lines, read_ratings, read_user_lines
@@ -212,6 +213,15 @@ def preview_clean_ratings(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.preview(clean_ratings(spark, folder), 5, ["user_id", "item_id", "ts", "rating"])
 
 
+def genre_audience_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the daily audiences, the last day's on its own, and compare all genres."""
+    ratings, movies, path = clean_ratings(spark, folder), clean_movies(spark, folder), fresh_state_dir(spark, "genre-audiences")
+    last_day = ratings.agg(F.max("rating_date")).first()[0]
+    audiences.add_daily_audiences(ratings.where(F.col("rating_date") < F.lit(last_day)), movies, path)
+    audiences.add_daily_audiences(ratings.where(F.col("rating_date") == F.lit(last_day)), movies, path)
+    return audiences.genre_overlap(spark, path)
+
+
 def rating_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return histories.rating_sessions(clean_ratings(spark, folder))
 
@@ -268,6 +278,13 @@ def baseline_rmse(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def user_item_bias_baseline(spark: SparkSession, folder: str) -> DataFrame:
+    """Predictions from user and item leanings; their error is stored as ``user_item_bias``."""
+    predictions = evaluation.bias_baseline(split_ratings(spark, folder))
+    store_for(spark, folder).store_metric("user_item_bias", evaluation.rmse(predictions))
+    return predictions
+
+
 def cold_start_report(spark: SparkSession, folder: str) -> DataFrame:
     return evaluation.cold_start_report(split_ratings(spark, folder))
 
