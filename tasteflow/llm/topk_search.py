@@ -2,16 +2,17 @@
 
 Vectors are dealt into blocks.  In a block's index every dimension lists its
 vectors by component, cut into segments of like value.  For a query, a segment's
-impact is what its vectors gain at least over the dimension's worst value.
-Segments of all dimensions are processed by descending impact, in a few rounds, and
-add it to the scores of their vectors.  At any time, what a vector can still gain is
-bounded by the next impact of every dimension plus the rounding of the segments.
-After each round the leading vectors get their exact scores, and all that can no longer reach the
+impact is what its vectors gain at most over the dimension's worst value.
+Segments of all dimensions are processed by descending impact, in a few rounds.
+A vector's score is bounded by the impacts of its own segments where these are
+processed, and by the next impact of the dimension elsewhere.  After each round the
+vectors with the highest bounds get their exact scores, and all whose bound is below the
 worst of these drop out.  The search stops only when that proof leaves few
-vectors; those get their exact scores.
+vectors or no segment is left; those vectors get their exact scores.
 
 Queries also come in blocks, and every query block meets every vector block, so no
-task holds more than one block of each.
+task holds more than one block of each.  A vector block is copied to as many lanes as it
+takes to keep all tasks busy, and each lane serves its share of the query blocks.
 """
 
 from __future__ import annotations
@@ -23,14 +24,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tasteflow.config import shuffle_partitions
 from tasteflow.llm.common import cut_lineage
 
 SCALE = 256
 VECTOR_BLOCK = 8192
 QUERY_BLOCK = 256
-SEGMENTS = 12
-ROUNDS = (0.6, 1.0)
-FEW = 2
+SEGMENTS = 64
+ROUNDS = (0.75, 1.0)
+FEW = 16
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:
@@ -58,29 +60,27 @@ class ImpactIndex:
         """The best ``k`` vectors other than ``query_id`` and their exact scores; ties to smaller ids."""
         width = min(len(query), self.rows.shape[1])
         query = np.pad(query[:width], (0, self.rows.shape[1] - width))
-        ends = np.stack((self.low * query[:, None], self.high * query[:, None]))
-        least, most = ends.min(axis=0), ends.max(axis=0)
+        least, most = np.sort((self.low * query[:, None], self.high * query[:, None]), axis=0)
         worst = least.min(axis=1, keepdims=True)
-        impact, base = least - worst, int(worst.sum())
-        rounding = (most - least).max(axis=1).sum()
+        impact, base = most - worst, int(worst.sum())
         order = np.argsort(-impact, axis=None, kind="stable")
 
-        reached, waiting = np.zeros_like(impact), impact.copy()
-        possible, floor, done = np.flatnonzero(self.ids != query_id), np.iinfo(np.int64).min, 0
+        waiting, done = impact.copy(), 0
+        possible, floor = np.flatnonzero(self.ids != query_id), np.iinfo(np.int64).min
         for share in ROUNDS:
             if len(possible) <= max(k, len(self.ids) // FEW):
                 break
             now = order[done : int(share * len(order))]
             done += len(now)
-            reached.flat[now] = impact.flat[now]
             waiting.flat[now] = 0
-            gained = np.zeros(len(self.ids), np.int64)
-            for gains, segment in zip(reached, self.segments):
-                gained += gains[segment]
-            gained = gained[possible]
-            leading = possible[np.argpartition(gained, -k)[-k:]]
+            bounds = np.where(waiting > 0, waiting.max(axis=1, keepdims=True), impact)
+            reach = np.zeros(len(self.ids), np.int64)
+            for bound, segment in zip(bounds, self.segments):
+                reach += bound[segment]
+            reach = reach[possible]
+            leading = possible[np.argpartition(reach, -k)[-k:]]
             floor = max(floor, int((self.rows[leading] @ query).min()) - base)
-            possible = possible[gained + waiting.max(axis=1).sum() + rounding >= floor]
+            possible = possible[reach >= floor]
         scores = self.rows[possible] @ query
         best = np.lexsort((self.ids[possible], -scores))[:k]
         return self.ids[possible[best]], scores[best]
@@ -108,8 +108,16 @@ def exact_top_k(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = S
     named = vectors.select(F.col("vec_id").alias("id"), "embedding", is_query.alias("asked"))
     rows = cut_lineage(named.where(F.col("embedding").isNotNull() & finite).select("id", whole.alias("v"), "asked"))
     index, blocks = _blocks(rows, VECTOR_BLOCK)
-    queries = _blocks(rows.where("asked").dropDuplicates(["id"]), QUERY_BLOCK)[0].select(F.col("members").alias("queries"))
-    pairs = queries.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).join(index, "block")
+    queries, query_blocks = _blocks(rows.where("asked").dropDuplicates(["id"]), QUERY_BLOCK)
+    tasks = max(vectors.sparkSession.sparkContext.defaultParallelism, shuffle_partitions(vectors.sparkSession))
+    lanes = min(query_blocks, -(-tasks // blocks))
+
+    def each(count: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+    queries = queries.select(F.pmod("block", F.lit(lanes)).alias("lane"), F.col("members").alias("queries"), each(blocks).alias("block"))
+    copies = index.withColumn("lane", each(lanes))
+    pairs = queries.repartition(tasks, "block", "lane").join(copies.repartition(tasks, "block", "lane"), ["block", "lane"])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         built = None
