@@ -29,6 +29,9 @@ HIDDEN = 24
 MAX_TRAINING_ROWS = 20_000
 _TASKS = 8
 
+#: Tokens whose vectors are in memory at once, so that very long texts need no more than others.
+TOKENS_AT_ONCE = 1 << 16
+
 
 def _index_vectors() -> np.ndarray:
     """Sparse random vectors of -1, 0 and 1, the same in every process."""
@@ -42,6 +45,17 @@ def _token_rows(texts: list[str], kinds: np.ndarray) -> tuple[np.ndarray, np.nda
     return (hashes >> np.uint64(64 - ROW_BITS)).astype(np.int64), first
 
 
+def _contexts(rows: np.ndarray, text: np.ndarray, index: np.ndarray) -> np.ndarray:
+    """Sum of the index vectors near every token in its text, and a 1 to count it."""
+    context = np.zeros((len(rows), WIDTH + 1), np.float32)
+    context[:, WIDTH] = 1
+    for gap in range(1, REACH + 1):
+        same = (text[gap:] == text[:-gap])[:, None]
+        context[gap:, :WIDTH] += index[rows[:-gap]] * same
+        context[:-gap, :WIDTH] += index[rows[gap:]] * same
+    return context
+
+
 def _pool(texts: list[str], vectors: np.ndarray, kinds: np.ndarray) -> np.ndarray:
     """Mean, spread and agreement with the next of every text's token vectors; zeros for no token."""
     rows, first = _token_rows(texts, kinds)
@@ -49,11 +63,16 @@ def _pool(texts: list[str], vectors: np.ndarray, kinds: np.ndarray) -> np.ndarra
     pooled = np.zeros((len(texts), POOLED))
     full = np.flatnonzero(sizes)
     if len(full):
-        found = vectors[rows]
-        following = np.arange(1, len(rows) + 1)
+        begins, following = first[full], np.arange(1, len(rows) + 1)
         following[first[full + 1] - 1] -= 1
-        sums = (np.add.reduceat(x, first[full], axis=0, dtype=np.float64) for x in (found, found * found, found * found[following]))
-        mean, square, joint = (x / sizes[full, None] for x in sums)
+        sums = np.zeros((3, len(full), WIDTH))
+        for at in range(0, len(rows), TOKENS_AT_ONCE):
+            end = min(at + TOKENS_AT_ONCE, len(rows))
+            text = slice(np.searchsorted(begins, at, "right") - 1, np.searchsorted(begins, end))
+            found, next_found = vectors[rows[at:end]], vectors[rows[following[at:end]]]
+            for total, x in zip(sums, (found, found * found, found * next_found)):
+                total[text] += np.add.reduceat(x, np.maximum(begins[text] - at, 0), axis=0, dtype=np.float64)
+        mean, square, joint = sums / sizes[full, None]
         pooled[full] = np.hstack((mean, np.sqrt(np.maximum(square - mean * mean, 0)), joint - mean * mean))
     return pooled
 
@@ -129,16 +148,13 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TR
             for block in text_blocks(each_text(batch.column(0))):
                 rows, first = _token_rows(block, kinds)
                 text = np.repeat(np.arange(len(block)), np.diff(first))
-                context = np.zeros((len(rows), WIDTH + 1), np.float32)
-                context[:, WIDTH] = 1
-                for gap in range(1, REACH + 1):
-                    same = (text[gap:] == text[:-gap])[:, None]
-                    context[gap:, :WIDTH] += index[rows[:-gap]] * same
-                    context[:-gap, :WIDTH] += index[rows[gap:]] * same
-                order = np.argsort(rows, kind="stable")
-                found, begin = np.unique(rows[order], return_index=True)
-                if len(found):
-                    total[found] += np.add.reduceat(context[order], begin, axis=0)
+                for at in range(0, len(rows), TOKENS_AT_ONCE):
+                    begin, end = max(0, at - REACH), min(len(rows), at + TOKENS_AT_ONCE + REACH)
+                    own = slice(at - begin, at - begin + TOKENS_AT_ONCE)
+                    context = _contexts(rows[begin:end], text[begin:end], index)[own]
+                    order = np.argsort(rows[begin:end][own], kind="stable")
+                    found, starts = np.unique(rows[begin:end][own][order], return_index=True)
+                    total[found] += np.add.reduceat(context[order], starts, axis=0)
         found = np.flatnonzero(total[:, WIDTH])
         sums = pa.FixedSizeListArray.from_arrays(pa.array(total[found].ravel()), WIDTH + 1).cast(pa.list_(pa.float64()))
         yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), sums], names=["row", "sums"])
