@@ -7,12 +7,15 @@ is rewritten only a logarithmic number of times.  Keys that reach the document
 threshold move to the settled keys; a later batch is anti-joined with those
 before it adds its own run, since counting them further changes nothing.
 
+A saved index can be opened again, so that tomorrow's batch meets today's lines.
+
 A line's key is the line without ASCII white space at its ends and with A-Z
 lower-cased, held as a 128-bit hash.
 """
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 import pyarrow as pa
@@ -24,6 +27,7 @@ from tasteflow.config import fresh_state_dir
 
 MIN_DOCUMENTS = 10
 BATCHES = 4
+MANIFEST = "version int, min_documents int, fanout int, levels array<array<string>>, settled array<string>"
 
 
 def _key(line: bytes, min_length: int) -> bytes | None:
@@ -45,19 +49,36 @@ def line_keys(text: Column, min_length: int = 1) -> Column:
 
 
 class LineIndex:
-    """Document counts of line keys in levelled runs under ``folder``."""
+    """Document counts of line keys in levelled runs under ``folder``.
+
+    ``levels`` and ``settled`` name the runs that hold open and settled keys.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, min_documents: int = MIN_DOCUMENTS, fanout: int = 2):
         self.spark, self.folder = spark, folder
         self.min_documents, self.fanout = min_documents, fanout
-        self.levels: list[list[DataFrame]] = [[]]
-        self.settled: list[DataFrame] = []
-        self.written = 0
+        self.levels: list[list[str]] = [[]]
+        self.settled: list[str] = []
+        self.version = 0
+
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> LineIndex:
+        """The index as last saved in ``folder``; runs written after that do not count."""
+        last = spark.read.schema(MANIFEST).parquet(f"{folder}/manifest").orderBy(F.desc("version")).first()
+        index = cls(spark, folder, last.min_documents, last.fanout)
+        index.levels, index.settled, index.version = last.levels, last.settled, last.version
+        return index
+
+    def save(self) -> None:
+        """Make the present state the one that :meth:`open` finds."""
+        self.version += 1
+        state = [(self.version, self.min_documents, self.fanout, self.levels, self.settled)]
+        self.spark.createDataFrame(state, MANIFEST).coalesce(1).write.mode("append").parquet(f"{self.folder}/manifest")
 
     def add(self, keys: DataFrame) -> None:
         """Add one batch: a row with ``key`` and ``n`` for the documents that hold the key."""
-        for known in self.settled:
-            keys = keys.join(known, "key", "left_anti")
+        for run in self.settled:
+            keys = keys.join(self._settled_keys(run), "key", "left_anti")
         self._place(keys.groupBy("key").agg(F.sum("n").alias("n")), 0)
 
     def frequent(self) -> DataFrame:
@@ -66,22 +87,27 @@ class LineIndex:
         if len(runs) > 1:
             self.levels = [[] for _ in self.levels]
             self._place(self._merged(runs), len(self.levels) - 1)
-        return reduce(DataFrame.unionByName, self.settled)
+        return reduce(DataFrame.unionByName, map(self._settled_keys, self.settled))
+
+    def _run(self, name: str) -> DataFrame:
+        return self.spark.read.schema("key binary, n bigint, settled boolean").parquet(f"{self.folder}/{name}")
+
+    def _settled_keys(self, name: str) -> DataFrame:
+        return self._run(name).where("settled").select("key")
 
-    def _merged(self, runs: list[DataFrame]) -> DataFrame:
-        return reduce(DataFrame.unionByName, runs).groupBy("key").agg(F.sum("n").alias("n"))
+    def _merged(self, runs: list[str]) -> DataFrame:
+        open_keys = [self._run(run).where("not settled").select("key", "n") for run in runs]
+        return reduce(DataFrame.unionByName, open_keys).groupBy("key").agg(F.sum("n").alias("n"))
 
     def _place(self, counts: DataFrame, level: int) -> None:
         """Write a run, move its frequent keys to the settled ones, compact full levels."""
-        path = f"{self.folder}/run-{self.written}"
-        self.written += 1
+        name = f"run-{uuid.uuid4().hex}"
         split = counts.withColumn("settled", F.col("n") >= self.min_documents)
-        split.sortWithinPartitions("settled", "key").write.partitionBy("settled").parquet(path)
-        run = self.spark.read.schema("key binary, n bigint, settled boolean").parquet(path)
-        self.settled.append(run.where("settled").select("key"))
+        split.sortWithinPartitions("settled", "key").write.partitionBy("settled").parquet(f"{self.folder}/{name}")
+        self.settled.append(name)
         if level == len(self.levels):
             self.levels.append([])
-        self.levels[level].append(run.where("not settled").select("key", "n"))
+        self.levels[level].append(name)
         if len(self.levels[level]) == self.fanout:
             full, self.levels[level] = self.levels[level], []
             self._place(self._merged(full), level + 1)

@@ -34,7 +34,7 @@ BLOCK_BYTES = 64
 SEGMENT_TOKENS = 1 << 20
 CACHE_WORDS = 1_200_000
 SEGMENT = (
-    "part int, first_token bigint, n_tokens bigint, doc_ids array<bigint>, doc_starts array<bigint>, "
+    "part int, first_token bigint, n_tokens bigint, first_doc bigint, last_doc bigint, doc_ids array<bigint>, doc_starts array<bigint>, "
     "levels array<binary>, marks array<binary>, ranks array<binary>"
 )
 
@@ -170,8 +170,9 @@ def write_tokens(
         def segment() -> pa.RecordBatch:
             lengths = np.fromiter((len(t) // 4 for t in texts), np.int64, len(texts))
             levels, marks, ranks = pack_ids(np.frombuffer(b"".join(texts), "<u4"))
-            row = [part, first, size, doc_ids, np.cumsum(lengths) - lengths, levels, marks, ranks]
-            kinds = [pa.int32(), pa.int64(), pa.int64(), *[pa.list_(pa.int64())] * 2, *[pa.list_(pa.binary())] * 3]
+            known = [i for i in doc_ids if i is not None] or [None]
+            row = [part, first, size, known[0], known[-1], doc_ids, np.cumsum(lengths) - lengths, levels, marks, ranks]
+            kinds = [pa.int32(), *[pa.int64()] * 4, *[pa.list_(pa.int64())] * 2, *[pa.list_(pa.binary())] * 3]
             return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(row, kinds)], names=re.findall(r"(\w+) \w+[^ ]*(?:,|$)", SEGMENT))
 
         for batch in batches:
@@ -213,3 +214,25 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
 
     located = stored.join(F.broadcast(offsets), "part").select((F.col("offset") + F.col("first_token")).alias("offset"), "doc_ids", "doc_starts", "levels", "marks")
     return located.mapInArrow(documents, "doc_id bigint, start bigint, ids binary")
+
+
+def read_token(spark: SparkSession, path: str, doc_id: int, position: int) -> int | None:
+    """The id at ``position`` (from 0) of one stored document; None if there is none.
+
+    Only the segments whose range of documents holds ``doc_id`` are read, and of
+    these no block is decoded.  Of repeated ids the first document counts.
+    """
+    segments = spark.read.schema(SEGMENT).parquet(path).where(F.lit(doc_id).between(F.col("first_doc"), F.col("last_doc")))
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, first, size, doc_ids, starts, *coded in zip(*(column.to_pylist() for column in batch.columns)):
+                if doc_id in doc_ids:
+                    place = doc_ids.index(doc_id)
+                    at, end = starts[place] + position, [*starts, size][place + 1]
+                    found = token_at(*coded, at) if starts[place] <= at < end else None
+                    yield pa.RecordBatch.from_arrays([pa.array([x], pa.int64()) for x in (part, first, found)], names=["part", "first_token", "id"])
+
+    columns = ["part", "first_token", "n_tokens", "doc_ids", "doc_starts", "levels", "marks", "ranks"]
+    hit = segments.select(columns).mapInArrow(look_up, "part bigint, first_token bigint, id bigint").orderBy("part", "first_token").first()
+    return hit and hit.id

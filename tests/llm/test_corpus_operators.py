@@ -106,6 +106,10 @@ def test_token_store_round_trip(spark, scratch_dir):
         ids = np.frombuffer(row.ids, "<u4").tolist()
         assert (row.start, ids) == (start, [*whole.encode(text or "", add_special_tokens=False).ids, 0])
         start += len(ids)
+    assert [token_store.read_token(spark, f"{scratch_dir}/store", row.doc_id, 0) for row in stored] == [int(np.frombuffer(row.ids, "<u4")[0]) for row in stored]
+    last = np.frombuffer(stored[-1].ids, "<u4").tolist()
+    assert [token_store.read_token(spark, f"{scratch_dir}/store", len(ODD_TEXTS) - 1, i) for i in (7, len(last) - 1, len(last), -1)] == [last[7], 0, None, None]
+    assert token_store.read_token(spark, f"{scratch_dir}/store", 999, 0) is None
 
 
 def test_any_token_is_addressable():
@@ -133,6 +137,21 @@ def test_frequent_lines_go_and_others_stay(spark):
     assert kept[14].kept_text == "own 14" and (kept[15].kept_text, kept[15].n_lines) == ("", 1) and kept[17].kept_text == "own 3"
 
 
+def test_reopened_line_index_counts_on_from_its_last_save(spark, scratch_dir):
+    def batch(*counts):
+        return spark.createDataFrame([(k.encode(), n) for k, n in counts], "key binary, n long")
+
+    index = line_dedup.LineIndex(spark, scratch_dir, min_documents=5)
+    index.add(batch(("a", 3), ("b", 1), ("c", 6)))
+    index.save()
+    index.add(batch(("b", 9)))
+    for expected in ({b"a", b"c"}, {b"a", b"b", b"c"}):
+        index = line_dedup.LineIndex.open(spark, scratch_dir)
+        index.add(batch(("a", 2), ("b", 2), ("c", 1)))
+        index.save()
+        assert {bytes(r.key) for r in index.frequent().collect()} == expected
+
+
 def test_personal_data_in_usual_and_loose_forms(spark):
     # All data in these texts is made up for the test.
     texts = ["mail a.b@mail.example.com, ip 10.0.0.1 not 300.1.1.1", "card 4111 1111 1111 1111 call +1 (415) 555-2671", "write to bob @ example . com or ann @ mail . org soon", None, "on 2024-01-02 for $12.50", "a" * 20000 + "@", "1.1.1." + "0" * 5000, 'set token = "2abc3ff2ca8fb1e4c565a0eb63815530a948bdde" first']
@@ -155,6 +174,15 @@ def test_top_k_equals_brute_force_with_ties_and_odd_vectors(spark, monkeypatch):
     assert sorted(map(tuple, found.collect())) == expected
 
 
+def test_long_texts_pool_as_in_one_piece(monkeypatch):
+    kinds, vectors = quality.character_kinds(), quality._index_vectors()
+    texts = ["", "one", _sentence(["a", "b", "c!", "dd"], 300, 1), " ", _sentence(["e", "f", "g"], 50, 2), "x y"]
+    whole = quality._pool(texts, vectors, kinds)
+    for size in (1, 7, 50):
+        monkeypatch.setattr(quality, "TOKENS_AT_ONCE", size)
+        np.testing.assert_allclose(quality._pool(texts, vectors, kinds), whole, atol=1e-6)
+
+
 def test_quality_model_tells_held_out_texts_apart(spark):
     words = "the river runs past old stone walls where children play near quiet fields".split()
     texts = [_sentence(words, 40, i) if i % 3 else " ".join(f"{w}***" for w in _sentence(words, 40, i).split()) for i in range(300)]
