@@ -68,14 +68,25 @@ def item_codes(codes: DataFrame) -> DataFrame:
     return codes.where(F.col("kind") == "item").select(F.col("id").alias("item_id"), F.col("idx").alias("item_idx"))
 
 
-def interaction_matrix(ratings: DataFrame, codes: DataFrame | None = None) -> DataFrame:
-    """One row per (user, item) pair: summed stars plus both dense indexes.
+def rated_pairs(ratings: DataFrame) -> DataFrame:
+    """``user_id, item_id, value``: each pair's summed stars, kept as a checkpoint.
 
+    Ids and matrix are both taken from it, so the ratings are read and cleaned once.
     Stars are summed per pair map-side before the shuffle, so a pair rated
     many times (replays) costs one partial row per partition.
     """
-    codes = encode_ids(ratings) if codes is None else codes
-    pairs = ratings.groupBy("user_id", "item_id").agg(F.sum("rating").cast("double").alias("value"))
+    state_root(ratings.sparkSession)
+    return ratings.groupBy("user_id", "item_id").agg(F.sum("rating").cast("double").alias("value")).checkpoint()
+
+
+def interaction_matrix(ratings: DataFrame, codes: DataFrame | None = None) -> DataFrame:
+    """One row per (user, item) pair: summed stars plus both dense indexes."""
+    pairs = rated_pairs(ratings)
+    return code_pairs(pairs, encode_ids(pairs) if codes is None else codes)
+
+
+def code_pairs(pairs: DataFrame, codes: DataFrame) -> DataFrame:
+    """The ``pairs`` of known users and items with both dense indexes."""
     return (
         pairs.join(user_codes(codes), "user_id", "inner")
         .join(item_codes(codes), "item_id", "inner")

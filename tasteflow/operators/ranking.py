@@ -162,17 +162,23 @@ USERS_AT_ONCE = 512
 
 
 def recommend_unseen(model: ALSModel, matrix: DataFrame, codes: DataFrame, n: int = 5) -> DataFrame:
-    """Each trained user's n highest-scoring unrated items: ``user_id, rank, item_id, score``.
+    """Each trained user's n highest-scoring unrated items: ``user_id, rank, item_id, score``."""
+    users = model.userFactors.select(F.col("id").alias("user_idx"), "features")
+    items = model.itemFactors.select(F.col("id").alias("item_idx"), "features")
+    return best_unseen(users, items, matrix, codes, n)
+
 
-    Users and items are dealt into blocks.  Every pair of blocks is scored by a
+def best_unseen(users: DataFrame, items: DataFrame, matrix: DataFrame, codes: DataFrame, n: int = 5) -> DataFrame:
+    """The n items with the highest products of factors that are not in a user's rows of ``matrix``.
+
+    ``users`` and ``items`` have ``features`` beside ``user_idx`` and ``item_idx``,
+    which ``codes`` resolves.  Users and items are dealt into blocks.  Every pair of blocks is scored by a
     matrix product, the seen pairs among them are masked, and n items per
     user are kept; the best n over all item blocks follow.  However many items a user has
     rated, no row or list grows with it.  Ties go to the smaller item id, which
     has the smaller index.
     """
     spark = matrix.sparkSession
-    users = model.userFactors.select(F.col("id").alias("user_idx"), "features")
-    items = model.itemFactors.select(F.col("id").alias("item_idx"), "features")
     user_blocks = max(spark.sparkContext.defaultParallelism, -(-users.count() // USER_BLOCK))
     item_blocks = max(1, -(-items.count() // ITEM_BLOCK))
     user_block, item_block = F.pmod("user_idx", F.lit(user_blocks)), F.pmod("item_idx", F.lit(item_blocks))

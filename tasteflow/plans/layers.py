@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from tasteflow import schemas
 from tasteflow.config import state_root
-from tasteflow.operators import cleaning, evaluation, models, ranking, serving, tuning
-from tasteflow.operators.indexing import encode_ids, interaction_matrix
+from tasteflow.operators import cleaning, evaluation, folding, models, ranking, serving, tuning
+from tasteflow.operators.indexing import code_pairs, encode_ids, item_codes, rated_pairs, user_codes
 from tasteflow.sources.exports import Exports
 from tasteflow.sources.lines import LATIN_1, malformed_lines, parse_movie_lines, parse_user_lines
 from tasteflow.sources.tables import METRICS_TABLE, Store
@@ -24,6 +24,7 @@ from tasteflow.sources.tables import METRICS_TABLE, Store
 RAW_TABLES = ("raw_ratings", "raw_movies", "raw_users")
 CLEAN_TABLES = ("clean_ratings", "clean_movies", "clean_users")
 GOLD_TABLE = "gold_recommendations"
+FACTOR_TABLE = "item_factors"
 VALID_TABLE = "valid_ratings"
 QUARANTINE_TABLE = "quarantined_ratings"
 MALFORMED_TABLE = "malformed_lines"
@@ -103,24 +104,54 @@ def build_gold(store: Store, n: int = schemas.TOP_N, **als_params) -> DataFrame:
     separate, sorted ranges of users, so a lookup reads one of them.
     """
     ratings = store.read("clean_ratings")
-    recs = recommend_all(ratings, n, **als_params)
+    recs = recommend_all(ratings, n, store, **als_params)
     wide = ranking.widen_recommendations(recs, n)
     return store.replace(wide.repartitionByRange("user_id").sortWithinPartitions("user_id"), GOLD_TABLE)
 
 
-def recommend_all(ratings: DataFrame, n: int = schemas.TOP_N, **als_params) -> DataFrame:
-    """Implicit model on all ratings, then every user's n best unseen items."""
-    codes = encode_ids(ratings)
+def recommend_all(ratings: DataFrame, n: int = schemas.TOP_N, store: Store | None = None, **als_params) -> DataFrame:
+    """Implicit model on all ratings, then every user's n best unseen items.
+
+    With a ``store``, the model's item factors are kept in ``item_factors``, for
+    :func:`fold_in_new_ratings`.
+    """
+    pairs = rated_pairs(ratings)
+    codes = encode_ids(pairs)
     models.check_dense_ids(codes)
-    matrix = interaction_matrix(ratings, codes).persist()
+    matrix = code_pairs(pairs, codes).persist()
     try:
         model = models.fit_implicit_als(matrix, **als_params)
+        if store:
+            store.replace(models.FactorModel(model, codes).item_factors().select("item_id", "features"), FACTOR_TABLE)
         recs = ranking.recommend_unseen(model, matrix, codes, n).checkpoint(eager=True)
     finally:
         matrix.unpersist()
     return recs
 
 
+def fold_in_new_ratings(store: Store, ratings: DataFrame, since: int, n: int = schemas.TOP_N, **objective) -> DataFrame:
+    """Fresh picks from the stored model for everyone who has rated at or after ``since``.
+
+    ``ratings`` are the clean ratings of all times and ``objective`` the ``reg`` and ``alpha`` of the
+    training.  The stored item factors stay as they are; new raters get picks like
+    everyone else.  Replaces these users' rows of ``gold_recommendations`` and no others.  Returns
+    the new picks: ``user_id, rank, item_id, score``.
+    """
+    store.restore(GOLD_TABLE)
+    items, stored = store.read(FACTOR_TABLE), store.read(GOLD_TABLE)
+    latest = ratings.groupBy("user_id").agg(F.max("ts").alias("latest"))
+    active = latest.where(F.col("latest") >= since).select("user_id")
+    pairs = rated_pairs(ratings).join(active, "user_id", "left_semi").join(items.select("item_id"), "item_id", "left_semi").checkpoint()
+    users = folding.fold_in_users(items, pairs, **objective).checkpoint()
+    codes = encode_ids(users.select("user_id").unionByName(items.select("item_id"), allowMissingColumns=True))
+    coded_users, coded_items = users.join(user_codes(codes), "user_id"), items.join(item_codes(codes), "item_id")
+    recs = ranking.best_unseen(coded_users, coded_items, code_pairs(pairs, codes), codes, n).checkpoint()
+    others = stored.join(users, "user_id", "left_anti").select(stored.columns)
+    table = others.unionByName(ranking.widen_recommendations(recs, n))
+    store.rewrite(table.repartitionByRange("user_id").sortWithinPartitions("user_id"), GOLD_TABLE)
+    return recs
+
+
 def baseline_rmse(store: Store, seed: int = 42) -> DataFrame:
     """Score the global-mean baseline on the split of the clean table and store it."""
     split = evaluation.split_ratings(store.read("clean_ratings"), seed=seed)

@@ -26,6 +26,9 @@ from tasteflow.sources.tables import Store
 
 LOOKUP_USER = 1
 
+#: 2018-01-01 UTC in epoch seconds.
+TRAINED_UNTIL = 1514764800
+
 
 def store_for(spark: SparkSession, folder: str, purpose: str = "") -> Store:
     """The catalog database holding the layer tables built from ``folder``.
@@ -319,7 +322,7 @@ def tune_explicit_als(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def encode_ids(spark: SparkSession, folder: str) -> DataFrame:
-    return indexing.encode_ids(clean_ratings(spark, folder))
+    return indexing.encode_ids(indexing.rated_pairs(clean_ratings(spark, folder)))
 
 
 def interaction_matrix(spark: SparkSession, folder: str) -> DataFrame:
@@ -328,10 +331,10 @@ def interaction_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 def fit_implicit_als(spark: SparkSession, folder: str) -> DataFrame:
     """The served model's factors: ``kind, id, features`` for every user and item."""
-    ratings = clean_ratings(spark, folder)
-    codes = indexing.encode_ids(ratings)
+    pairs = indexing.rated_pairs(clean_ratings(spark, folder))
+    codes = indexing.encode_ids(pairs)
     models.check_dense_ids(codes)
-    model = models.fit_implicit_als(indexing.interaction_matrix(ratings, codes))
+    model = models.fit_implicit_als(indexing.code_pairs(pairs, codes))
     factors = models.FactorModel(model, codes)
     users = factors.user_factors().select(F.lit("user").alias("kind"), F.col("user_id").alias("id"), "features")
     items = factors.item_factors().select(F.lit("item").alias("kind"), F.col("item_id").alias("id"), "features")
@@ -348,6 +351,14 @@ def build_gold(spark: SparkSession, folder: str) -> DataFrame:
     return layers.build_gold(store)
 
 
+def fold_in_new_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Train and publish on the ratings before 2018, then give everyone who rated since then fresh picks."""
+    store, ratings = store_for(spark, folder, "fold_in"), clean_ratings(spark, folder)
+    store.write(ratings.where(F.col("ts") < TRAINED_UNTIL), "clean_ratings")
+    layers.build_gold(store)
+    return layers.fold_in_new_ratings(store, ratings, TRAINED_UNTIL)
+
+
 def refresh_all(spark: SparkSession, folder: str) -> DataFrame:
     """The whole batch flow in a database of its own, so its metrics table holds only its own row."""
     return layers.refresh_all(store_for(spark, folder, "refresh"), Exports.load(spark, folder))
