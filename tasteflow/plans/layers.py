@@ -162,7 +162,8 @@ def baseline_rmse(store: Store, seed: int = 42) -> DataFrame:
 def quarantine_ratings(store: Store, ratings: DataFrame, movie_lines: DataFrame) -> DataFrame:
     """Write passing rows to ``valid_ratings`` and failing rows, with reason, to
     ``quarantined_ratings``; returns the quarantined rows."""
-    classified = cleaning.classify_ratings(ratings, parse_movie_lines(movie_lines))
+    state_root(store.spark)
+    classified = cleaning.classify_ratings(ratings, parse_movie_lines(movie_lines)).checkpoint()
     store.write(cleaning.valid_ratings(classified), VALID_TABLE)
     return store.write(cleaning.quarantined_ratings(classified), QUARANTINE_TABLE)
 
