@@ -65,3 +65,22 @@ def test_similar_items_equal_brute_force_with_a_heavy_user_in_parts(spark, monke
     assert {(r[0], r[1]): tuple(r)[2:] for r in similarity.similar_items(ratings).collect()} == expected
     cells = similarity.count_common_users(similarity.liked_items(ratings))
     assert cells.count() == sum(map(len, alike.values())) / 2
+
+
+def test_reasons_for_picks_equal_brute_force_over_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "PART_ITEMS", 7)
+    monkeypatch.setattr(similarity, "WIDE", 4)
+    fans, likes = defaultdict(set), defaultdict(set)
+    for user, item, rating, _ in ROWS:
+        if rating >= 4:
+            fans[item].add(user)
+            likes[user].add(item)
+    picks = [(user, rank, item, 1.0) for user in sorted(likes) for rank, item in enumerate((3, 17, 39, 999), 1)]
+    expected = {}
+    for user, rank, pick, _ in picks:
+        found = [(-len(fans[pick] & fans[i]) / len(fans[pick] | fans[i]), i, len(fans[pick] & fans[i])) for i in likes[user] if i != pick and fans[pick] & fans[i]]
+        s, because, common = min(found, default=(None, None, None))
+        expected[user, rank] = (pick, because, common, s and -s)
+    frame = spark.createDataFrame(picks, "user_id bigint, rank int, item_id bigint, score double")
+    found = similarity.explain_picks(frame, spark.createDataFrame(ROWS, schemas.RATINGS)).collect()
+    assert len(found) == len(picks) and {(r[0], r[1]): tuple(r)[2:] for r in found} == expected
