@@ -22,9 +22,10 @@ def run_withdrawal_stream(ratings: DataFrame, picks: DataFrame, withdrawn: str,
     """Log the ``picks`` that a rating stream withdraws under the folder ``withdrawn``.
 
     Ratings with a null or NaN in any column withdraw nothing.  Progress is kept
-    in ``checkpoint``, so a restart goes on where the last run stopped.
+    in ``checkpoint``, so a restart goes on where the last run stopped.  Stored picks take far
+    more memory than their compressed files, so they are never broadcast.
     """
-    rated = ratings.na.drop(how="any").select(*PAIR).join(picks.select(*PAIR), PAIR, "left_semi")
+    rated = ratings.na.drop(how="any").select(*PAIR).join(picks.select(*PAIR).hint("merge"), PAIR, "left_semi")
     writer = rated.writeStream.foreachBatch(append_changes(withdrawn)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
@@ -33,6 +34,6 @@ def run_withdrawal_stream(ratings: DataFrame, picks: DataFrame, withdrawn: str,
 def current_picks(spark: SparkSession, picks: DataFrame, withdrawn: str) -> DataFrame:
     """The ``picks`` that are left, ranked anew without gaps: ``user_id, rank, item_id, score``."""
     gone = spark.read.schema("user_id bigint, item_id bigint").parquet(withdrawn)
-    left = picks.join(gone.select(*PAIR), PAIR, "left_anti")
+    left = picks.join(gone.select(*PAIR).hint("merge"), PAIR, "left_anti")
     place = F.row_number().over(Window.partitionBy("user_id").orderBy("rank"))
     return left.select("user_id", place.alias("rank"), "item_id", "score")

@@ -74,6 +74,16 @@ def test_rated_picks_are_withdrawn_and_the_rest_closes_up_across_restarts(spark,
     assert left == [[(1, 1, 11), (1, 2, 12), (2, 1, 10), (3, 1, 10)], *[[(1, 1, 11), (1, 2, 12), (3, 1, 10)]] * 2]
 
 
+def test_stored_picks_are_not_broadcast_to_the_stream(spark, scratch_dir):
+    spark.createDataFrame([(1, 1, 10, 9.0)], "user_id long, rank int, item_id long, score double").write.parquet(f"{scratch_dir}/picks")
+    spark.createDataFrame([(1, 10, 1.0, 5)], schemas.RATINGS).write.parquet(f"{scratch_dir}/inbox")
+    stored = spark.read.parquet(f"{scratch_dir}/picks")
+    query = pick_streams.run_withdrawal_stream(streams.ratings_stream(spark, f"{scratch_dir}/inbox"), stored, f"{scratch_dir}/withdrawn", f"{scratch_dir}/progress")
+    query.awaitTermination()
+    plans = query._jsq.explainInternal(False), pick_streams.current_picks(spark, stored, f"{scratch_dir}/withdrawn")._jdf.queryExecution().toString()
+    assert all("SortMergeJoin" in plan and "BroadcastHashJoin" not in plan for plan in plans)
+
+
 def test_test_rows_do_not_touch_the_choice_of_a_model(spark, monkeypatch):
     monkeypatch.setattr(tuning, "RANKS", (2, 3))
     ratings = spark.createDataFrame([(u, i, 1.0 + (u + i) % 2 * 4, 0) for u in range(30) for i in range(20)], schemas.RATINGS)
