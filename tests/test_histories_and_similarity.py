@@ -84,3 +84,10 @@ def test_reasons_for_picks_equal_brute_force_over_several_blocks(spark, monkeypa
     frame = spark.createDataFrame(picks, "user_id bigint, rank int, item_id bigint, score double")
     found = similarity.explain_picks(frame, spark.createDataFrame(ROWS, schemas.RATINGS)).collect()
     assert len(found) == len(picks) and {(r[0], r[1]): tuple(r)[2:] for r in found} == expected
+
+
+def test_only_the_most_similar_pairs_leave_a_task(spark):
+    liked = spark.createDataFrame([(user, item) for user in range(3) for item in range(300)], "user_id bigint, item_id bigint")
+    pairs, _ = similarity._compare_all(liked, n=2)
+    blocks = pairs.selectExpr("row_idx", "spark_partition_id()").distinct().groupBy("row_idx").count().agg({"count": "max"}).first()[0]
+    assert 2 * 300 <= pairs.count() <= 2 * 300 * max(blocks, 8) < 300 * 299 / 2
