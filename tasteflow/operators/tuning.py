@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from itertools import product
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +31,8 @@ def tune_explicit_als(ratings: DataFrame, seed: int = 42) -> DataFrame:
     errors go to the smaller rank, then to the larger regularisation.  The choice is trained
     again on all training rows; only then are the test rows read.
 
-    The candidates share one cached set of rows and one id dictionary, and train side by side.
+    The candidates share one cached set of rows and one id dictionary.  They train one after
+    another, so executors hold the blocks of one model at a time.
     """
     spark = ratings.sparkSession
     rows = ratings.select("user_id", "item_id", "rating", pair_hash_bucket("user_id", "item_id", seed).alias("bucket")).persist()
@@ -48,8 +47,7 @@ def tune_explicit_als(ratings: DataFrame, seed: int = 42) -> DataFrame:
         if fitted.isEmpty():
             scores = [(0, None)] * len(candidates)
         else:
-            with ThreadPoolExecutor(len(candidates)) as pool:
-                scores = list(pool.map(inheritable_thread_target(spark)(measure), candidates))
+            scores = list(map(measure, candidates))
         order = [(error is None, error or 0.0, rank, -reg) for (rank, reg), (_, error) in zip(candidates, scores)]
         best = order.index(min(order))
         train, test = rows.where(F.col("bucket") < TRAIN_PERCENT), rows.where(F.col("bucket") >= TRAIN_PERCENT)

@@ -96,3 +96,20 @@ def test_test_rows_do_not_touch_the_choice_of_a_model(spark, monkeypatch):
     best = plain[plain.chosen].iloc[0]
     assert best.validation_rmse == plain.validation_rmse.min() and best.test_rmse < 1 < changed[changed.chosen].iloc[0].test_rmse
     assert tuning.tune_explicit_als(ratings.limit(0)).where("chosen").first()[:4] == (2, 0.1, 0, None)
+
+
+def test_candidates_train_one_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(tuning, "RANKS", (2, 3))
+    fit, running, most = tuning.models.fit_explicit_als, [], []
+
+    def watched(*args, **kwargs):
+        running.append(1)
+        most.append(len(running))
+        try:
+            return fit(*args, **kwargs)
+        finally:
+            running.pop()
+
+    monkeypatch.setattr(tuning.models, "fit_explicit_als", watched)
+    tuning.tune_explicit_als(spark.createDataFrame([(u, i, 1.0 + (u + i) % 2 * 4, 0) for u in range(12) for i in range(12)], schemas.RATINGS))
+    assert most == [1] * 5
