@@ -77,3 +77,9 @@ def test_served_lists_cover_fixed_users_and_lengths(spark, data_dir):
     got = {r.user_id: r.n for r in recs.groupBy("user_id").agg(F.count("*").alias("n")).collect()}
     expect = {u: min(5, items - s) for u, s in seen.items() if items - s > 0}
     assert got == expect
+
+
+def test_factor_blocks_use_all_slots_and_grow_with_the_ids(spark):
+    slots = spark.sparkContext.defaultParallelism
+    blocks = [models.blocks_for(spark.createDataFrame([("user", 7, ids - 1)], "kind string, id long, idx long")) for ids in (100, 5000 * slots, 10_000_000)]
+    assert blocks == [max(1, slots // 2), slots, 200]
