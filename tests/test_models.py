@@ -83,3 +83,11 @@ def test_factor_blocks_use_all_slots_and_grow_with_the_ids(spark):
     slots = spark.sparkContext.defaultParallelism
     blocks = [models.blocks_for(spark.createDataFrame([("user", 7, ids - 1)], "kind string, id long, idx long")) for ids in (100, 5000 * slots, 10_000_000)]
     assert blocks == [max(1, slots // 2), slots, 200]
+
+
+def test_scoring_copies_few_factors_however_many_there_are():
+    users, items = 1_000_000, 400_000
+    user_blocks, item_blocks = ranking.block_counts(users, items, 24)
+    assert user_blocks * item_blocks >= 24
+    assert users * item_blocks + items * user_blocks <= 16 * (users + items)
+    assert ranking.block_counts(100, 50, 24) == (24, 1)
