@@ -67,3 +67,12 @@ def test_unfinished_batch_folder_is_rewritten(spark, scratch_dir):
     batch.limit(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(writer.folder(3))
     writer(batch, 3)
     assert streams.read_clean_stream_table(spark, target).count() == batch.count()
+
+
+def test_seen_rows_are_kept_on_disk_not_in_memory(spark, scratch_dir):
+    spark.createDataFrame([(1, 2, 3.0, 4)] * 2, schemas.RATINGS).write.parquet(f"{scratch_dir}/inbox")
+    query = streams.run_clean_stream(streams.ratings_stream(spark, f"{scratch_dir}/inbox"), f"{scratch_dir}/clean", f"{scratch_dir}/progress")
+    query.awaitTermination()
+    state = query.recentProgress[0]["stateOperators"][0]
+    assert any("rocksdb" in metric.lower() for metric in state["customMetrics"]) and state["numRowsTotal"] == 1
+    assert spark.conf.get(streams.STATE_PROVIDER, None) is None
