@@ -16,7 +16,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tasteflow.config import shuffle_partitions, state_root
+from tasteflow.config import state_root
 
 # monotonically_increasing_id() puts the partition index in the bits above 33.
 _PARTITION_SHIFT = 33
@@ -26,12 +26,13 @@ def dense_index(df: DataFrame, order: list[Column | str], name: str = "idx", par
     """Adds ``name``: each row's 0-based position in ``order``.
 
     ``order`` must be a total order over the rows for the index to be unique
-    and reproducible (for example distinct ids).
+    and reproducible (for example distinct ids).  Without ``partitions`` their number follows the size
+    of the rows, so that few ids do not make hundreds of files.
     """
     spark = df.sparkSession
     state_root(spark)
-    p = partitions or shuffle_partitions(spark)
-    ranged = df.repartitionByRange(p, *order).sortWithinPartitions(*order).checkpoint(eager=True)
+    dealt = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    ranged = dealt.sortWithinPartitions(*order).checkpoint(eager=True)
     pid = F.spark_partition_id()
     counts = dict(ranged.groupBy(pid.alias("pid")).agg(F.count(F.lit(1)).alias("n")).collect())
     n_parts = ranged.rdd.getNumPartitions()

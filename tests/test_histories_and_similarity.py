@@ -5,7 +5,7 @@ from itertools import combinations, pairwise
 from random import Random
 
 from tasteflow import schemas
-from tasteflow.operators import histories, similarity
+from tasteflow.operators import histories, indexing, similarity
 
 PICK = Random(4)
 ROWS = sorted(
@@ -91,3 +91,9 @@ def test_only_the_most_similar_pairs_leave_a_task(spark):
     pairs, _ = similarity._compare_all(liked, n=2)
     blocks = pairs.selectExpr("row_idx", "spark_partition_id()").distinct().groupBy("row_idx").count().agg({"count": "max"}).first()[0]
     assert 2 * 300 <= pairs.count() <= 2 * 300 * max(blocks, 8) < 300 * 299 / 2
+
+
+def test_few_ids_are_numbered_in_few_partitions(spark):
+    ids = spark.range(100).repartition(8)
+    assert indexing.dense_index(ids, ["id"]).where("id = idx").count() == 100
+    assert indexing.dense_index(ids, ["id"]).rdd.getNumPartitions() == 1
