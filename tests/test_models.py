@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tasteflow import schemas
-from tasteflow.operators import evaluation, indexing, models, ranking
+from tasteflow.operators import evaluation, implicit, indexing, models, ranking
 
 
 @pytest.fixture(scope="module")
@@ -79,6 +79,22 @@ def test_served_lists_cover_fixed_users_and_lengths(spark, data_dir):
     assert got == expect
 
 
+def test_implicit_factors_solve_the_weighted_least_squares_equations():
+    rng = np.random.default_rng(3)
+    factors = implicit.first_factors(40, 6, 1)
+    sizes, reg, alpha = np.array([12, 1, 40], np.int32), 0.1, 2.0
+    others = np.concatenate([rng.choice(40, n, replace=False) for n in sizes]).astype(np.int32)
+    ratings = rng.integers(-1, 6, sizes.sum()).astype(np.float32)
+    ratings[12] = -1
+    found = implicit.solve(factors, implicit.gram(factors), sizes, others, ratings, reg, alpha)
+    for at, (begin, size) in enumerate(zip(np.cumsum(sizes) - sizes, sizes)):
+        own, stars = others[begin : begin + size], ratings[begin : begin + size]
+        weight, wanted = np.ones(40), np.zeros(40)
+        weight[own], wanted[own] = 1 + alpha * np.abs(stars), stars > 0
+        left = factors.T @ (weight[:, None] * factors) + reg * wanted.sum() * np.eye(6)
+        assert np.allclose(left @ found[at], factors.T @ (weight * wanted), atol=1e-3)
+
+
 def test_factor_blocks_use_all_slots_and_grow_with_the_ids(spark):
     slots = spark.sparkContext.defaultParallelism
     blocks = [models.blocks_for(spark.createDataFrame([("user", 7, ids - 1)], "kind string, id long, idx long")) for ids in (100, 5000 * slots, 10_000_000)]
