@@ -107,3 +107,20 @@ def test_scoring_copies_few_factors_however_many_there_are():
     assert user_blocks * item_blocks >= 24
     assert users * item_blocks + items * user_blocks <= 16 * (users + items)
     assert ranking.block_counts(100, 50, 24) == (24, 1)
+
+
+def test_search_in_tiles_finds_the_best_unseen_items_and_skips_short_ones():
+    rng = np.random.default_rng(5)
+    users, items = rng.standard_normal((40, 6)).astype(np.float32), rng.standard_normal((5000, 6)).astype(np.float32)
+    items[1000:] /= 1000
+    items[7] = items[3]
+    users[0], users[1] = 0, items[3]
+    seen_user, seen_item = np.repeat(np.arange(40), 50), rng.integers(0, 5000, 2000)
+    tiles = ranking.ItemTiles(items)
+    scores = users @ items.T
+    scores[seen_user, seen_item] = -np.inf
+    expected = [(user, item) for user in range(40) for item in sorted(range(5000), key=lambda i: (-scores[user, i], i))[:5]]
+    user, item, _ = tiles.best(users, seen_user, seen_item, 5)
+    assert list(zip(user.tolist(), item.tolist())) == expected
+    tiles.factors[1:] = [None] * len(tiles.factors[1:])
+    tiles.best(users[1:], seen_user[seen_user > 0] - 1, seen_item[seen_user > 0], 5)
