@@ -124,3 +124,14 @@ def test_search_in_tiles_finds_the_best_unseen_items_and_skips_short_ones():
     assert list(zip(user.tolist(), item.tolist())) == expected
     tiles.factors[1:] = [None] * len(tiles.factors[1:])
     tiles.best(users[1:], seen_user[seen_user > 0] - 1, seen_item[seen_user > 0], 5)
+
+
+def test_seen_pairs_reach_python_without_null_lists(spark, monkeypatch):
+    sent = []
+    scored = spark.createDataFrame([], "user_idx int, item_idx int, score double")
+    monkeypatch.setattr(type(scored), "mapInArrow", lambda rows, *_: sent.append(rows) or scored)
+    factors = spark.createDataFrame([(0, [1.0])], "idx int, features array<float>")
+    codes = spark.createDataFrame([("user", 5, 0), ("item", 6, 0)], "kind string, id long, idx long")
+    matrix = spark.createDataFrame([(0, 0)], "user_idx int, item_idx int")
+    ranking.best_unseen(factors.withColumnRenamed("idx", "user_idx"), factors.withColumnRenamed("idx", "item_idx"), matrix, codes)
+    assert not sent[0].where("features is null").count()
