@@ -130,6 +130,16 @@ def test_prefix_counts_equal_encoding_every_prefix():
     assert len(library.encode(text[:cut])) <= 5 < len(library.encode(text[: cut + 1]))
 
 
+def test_texts_cut_together_learn_their_words_at_once(monkeypatch):
+    with open(f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model", "rb") as file:
+        together, alone = (token_counts.PrefixCounter(model) for model in [file.read()] * 2)
+    texts, calls = [*(t or "" for t in ODD_TEXTS), *(f"own{n} words of text {n}" * 3 for n in range(50))], []
+    expected = [alone.cut(text, 7) for text in texts]
+    monkeypatch.setattr(together, "learn", lambda words: calls.append(words) or token_counts.PrefixCounter.learn(together, words))
+    assert together.cut_all(texts, 7) == expected
+    assert len(calls) == 1
+
+
 def test_frequent_lines_go_and_others_stay(spark):
     texts = [f" Common LINE\t\nown {i}\n\nrare" if i < 12 else f"common line\nown {i}" for i in range(15)] + [None, "", "own 3"]
     kept = {r.doc_id: r for r in line_dedup.drop_frequent_lines(_docs(spark, texts), min_documents=13).collect()}
