@@ -140,6 +140,20 @@ def test_texts_cut_together_learn_their_words_at_once(monkeypatch):
     assert len(calls) == 1
 
 
+def test_pipeline_workers_keep_their_tokenizer_for_later_tasks(spark, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "CACHE_WORDS", 777)
+    corpus_pipeline.write_token_ids(spark, _docs(spark, ["some words", "more words"]), "").count()
+    with open(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json", encoding="utf-8") as file:
+        definition = file.read()
+
+    def kept(_):
+        before = token_store._encoder.cache_info().hits
+        token_store._encoder(definition, 777)
+        yield token_store._encoder.cache_info().hits > before
+
+    assert any(spark.sparkContext.parallelize(range(8), 8).mapPartitions(kept).collect())
+
+
 def test_frequent_lines_go_and_others_stay(spark):
     texts = [f" Common LINE\t\nown {i}\n\nrare" if i < 12 else f"common line\nown {i}" for i in range(15)] + [None, "", "own 3"]
     kept = {r.doc_id: r for r in line_dedup.drop_frequent_lines(_docs(spark, texts), min_documents=13).collect()}
