@@ -171,7 +171,8 @@ def orphan_report(ratings: DataFrame, users: DataFrame, items: DataFrame) -> Dat
 
 
 SECONDS_PER_DAY = 86400
-ARRIVAL_BLOCK_ROWS = 1 << 22
+# A task sorts several blocks; small ones spread evenly over the tasks.
+ARRIVAL_BLOCK_ROWS = 1 << 16
 
 
 def late_arrivals(export: DataFrame, block_rows: int = ARRIVAL_BLOCK_ROWS) -> DataFrame:

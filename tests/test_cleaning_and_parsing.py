@@ -206,3 +206,9 @@ def test_late_arrivals_match_a_running_maximum(spark, scratch_dir):
     )
     got = {r.late_days: r.rows for r in profiling.late_arrivals(export, block_rows=128).collect()}
     assert got == expect
+
+
+def test_arrival_blocks_are_small_enough_to_spread_over_tasks(spark):
+    """Large blocks that fall into one task by chance would make it sort a multiple of the others' rows."""
+    million = spark.range(1_000_000).select(F.floor(F.col("id") / profiling.ARRIVAL_BLOCK_ROWS).alias("block"))
+    assert million.distinct().count() >= 8
