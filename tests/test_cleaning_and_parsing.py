@@ -208,7 +208,6 @@ def test_late_arrivals_match_a_running_maximum(spark, scratch_dir):
     assert got == expect
 
 
-def test_arrival_blocks_are_small_enough_to_spread_over_tasks(spark):
+def test_arrival_blocks_are_small_enough_to_spread_over_tasks():
     """Large blocks that fall into one task by chance would make it sort a multiple of the others' rows."""
-    million = spark.range(1_000_000).select(F.floor(F.col("id") / profiling.ARRIVAL_BLOCK_ROWS).alias("block"))
-    assert million.distinct().count() >= 8
+    assert 1_000_000 / profiling.ARRIVAL_BLOCK_ROWS >= 8
