@@ -154,14 +154,16 @@ def duplicate_report(ratings: DataFrame) -> DataFrame:
 def orphan_report(ratings: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
     """Ratings whose user has no profile row, or whose item has no catalogue row.
 
-    Ratings are pre-aggregated per id before the anti-join, so a hot id (a
+    Ratings are pre-aggregated per id before the join, so a hot id (a
     shared account holding a large share of all rows) crosses the shuffle as
-    one partial count per partition instead of as its rows.
+    one partial count per partition instead of as its rows.  The join is an
+    outer one: Spark moves an anti-join below the aggregation, where all rows
+    of a hot id meet in one task.
     """
 
     def missing(kind: str, key: str, known: DataFrame) -> DataFrame:
         per_id = ratings.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
-        orphans = per_id.join(known.select(key).distinct(), key, "left_anti")
+        orphans = per_id.join(known.select(key).distinct().withColumn("_known", F.lit(True)), key, "left").where("_known is null")
         return orphans.agg(
             F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("rows"),
             F.count(F.lit(1)).cast("bigint").alias("distinct_ids"),

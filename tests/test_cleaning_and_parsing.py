@@ -138,6 +138,14 @@ def test_orphan_report_always_has_both_kinds(spark):
     ]
 
 
+def test_orphan_report_counts_per_id_before_it_looks_for_the_id(spark):
+    rows = [(0, 10, 4.0, n) for n in range(5)] + [(1, 10, 4.0, 1), (2, 11, 4.0, 1)]
+    users, items = spark.createDataFrame([Row(user_id=1), Row(user_id=2)]), spark.createDataFrame([Row(item_id=10)])
+    report = profiling.orphan_report(spark.createDataFrame(rows, schemas.RATINGS), users, items)
+    assert sorted(map(tuple, report.collect())) == [("unknown_item", 1, 1), ("unknown_user", 5, 1)]
+    assert "LeftAnti" not in report._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_exports_from_text_files(spark, scratch_dir):
     from tasteflow.sources.exports import Exports
 
