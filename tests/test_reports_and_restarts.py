@@ -31,10 +31,11 @@ def test_repeated_genre_counts_once(spark):
 def test_genre_reports_join_ratings_once_and_as_they_are(spark):
     ratings = spark.createDataFrame([(1, 10, 4.0), (1, 10, 5.0), (2, 11, 3.0)], "user_id long, item_id long, rating double")
     items = spark.createDataFrame([(10, "A", ["Drama", "War"]), (11, "B", ["War"])], "item_id long, title string, genres_list array<string>")
-    stats = analytics.genre_rating_stats(ratings, items)
+    stats, affinity = analytics.genre_rating_stats(ratings, items), analytics.genre_affinity(ratings, items)
     assert sorted(map(tuple, stats.collect())) == [("Drama", 2, 1, 4.5), ("War", 3, 2, 4.0)]
     grouped_pairs = r"hashpartitioning\(user_id#\d+L, item_id#\d+L"
     assert not re.search(grouped_pairs, stats._jdf.queryExecution().executedPlan().toString())
+    assert "LeftSemi" not in affinity._jdf.queryExecution().optimizedPlan().toString()
 
 
 def test_clean_stream_restarts_after_a_stop_before_the_commit(spark, scratch_dir):
