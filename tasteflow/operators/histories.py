@@ -34,19 +34,46 @@ def rating_sessions(ratings: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     """Each user's visits: ratings with at most ``gap`` seconds between one and the next.
 
     Returns ``user_id, started_ts, ended_ts, rating_count, item_count``.
+
+    Visits are first found inside each week, where one shuffle serves every step.  Only
+    those that go on in another week are counted again from their ratings, since
+    an item may occur in several of their weeks.
     """
-    rows = with_previous(ratings.select("user_id", "item_id", "ts"))
-    opens = F.col("previous").isNull() | (F.col("ts") - F.col("previous.ts") > gap)
-    rows = _carried(rows.withColumn("_opened", F.when(opens, F.col("ts"))), F.col("_opened"), "_open")
-    so_far = F.max("_opened").over(Window.partitionBy("user_id", "week").orderBy("ts"))
+    in_week, by_item = (Window.partitionBy("user_id", "week", *more).orderBy("ts") for more in ([], ["item_id"]))
+    rows = ratings.select("user_id", "item_id", "ts", F.floor(F.col("ts") / WEEK).alias("week"))
+    rows = rows.where("user_id is not null and week is not null")
+    before = F.lag("ts").over(in_week)
+    rows = rows.withColumn("_opened", F.when(before.isNull() | (F.col("ts") - before > gap), F.col("ts")))
+    rows = rows.withColumn("part", F.max("_opened").over(in_week)).drop("_opened")
+
+    same_item = F.lag("ts").over(by_item)
+    parts = (
+        rows.withColumn("_new", same_item.isNull() | (same_item < F.col("part")))
+        .groupBy("user_id", "week", "part")
+        .agg(F.max("ts").alias("ended_ts"), F.count(F.lit(1)).alias("rating_count"), F.count_if("_new").alias("item_count"))
+    )
+    in_order = Window.partitionBy("user_id").orderBy("part")
+    goes_on = F.coalesce(F.col("part") - F.lag("ended_ts").over(in_order) <= gap, F.lit(False))
+    parts = parts.withColumn("_goes_on", goes_on)
+    parts = parts.withColumn("started_ts", F.max(F.when(~F.col("_goes_on"), F.col("part"))).over(in_order))
+    parts = parts.withColumn("_in_weeks", F.col("_goes_on") | F.lead("_goes_on", 1, False).over(in_order))
+    # True for all: with the same columns in use on both sides below, Spark shuffles them once.
+    parts = parts.where((F.col("rating_count") >= F.col("item_count")) & (F.col("week") * WEEK <= F.col("part")))
+
+    columns = ["user_id", "started_ts", "ended_ts", "rating_count", "item_count"]
+    starts = F.map_from_entries(F.collect_list(F.struct("part", "started_ts")))
+    long_visits = parts.where("_in_weeks").groupBy("user_id", "week").agg(starts.alias("_starts"))
     per_item = (
-        rows.withColumn("started_ts", F.coalesce(so_far, "_open"))
+        rows.join(long_visits, ["user_id", "week"])
+        .withColumn("started_ts", F.col("_starts")[F.col("part")])
+        .where("started_ts is not null")
         .groupBy("user_id", "started_ts", "item_id")
         .agg(F.max("ts").alias("ended_ts"), F.count(F.lit(1)).alias("n"))
     )
-    return per_item.groupBy("user_id", "started_ts").agg(
+    counted = per_item.groupBy("user_id", "started_ts").agg(
         F.max("ended_ts").alias("ended_ts"), F.sum("n").alias("rating_count"), F.count(F.lit(1)).alias("item_count")
     )
+    return parts.where("not _in_weeks").select(columns).unionByName(counted)
 
 
 def next_item_transitions(ratings: DataFrame) -> DataFrame:

@@ -34,6 +34,14 @@ def test_sessions_equal_a_plain_loop_also_across_weeks(spark):
     assert sorted(map(tuple, histories.rating_sessions(spark.createDataFrame(ROWS, schemas.RATINGS)).collect())) == sorted(expected)
 
 
+def test_sessions_shuffle_all_ratings_once(spark, scratch_dir):
+    spark.createDataFrame(ROWS, schemas.RATINGS).write.parquet(f"{scratch_dir}/ratings")
+    sessions = histories.rating_sessions(spark.read.parquet(f"{scratch_dir}/ratings"))
+    sessions.collect()
+    plan = sessions._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("FileScan parquet") == 1
+
+
 def test_transitions_follow_first_ratings(spark):
     users = Counter()
     for rows in _by_user().values():
